@@ -30,3 +30,22 @@ def read_text_or_empty(spark: SparkSession, path: str) -> DataFrame:
     if path_exists(spark, path):
         return spark.read.text(path)
     return spark.createDataFrame([], "value string")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
+def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
+                   files_per_batch: int | None = None) -> DataFrame:
+    """A streaming read of a Parquet folder, or of one Parquet file within its folder."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)

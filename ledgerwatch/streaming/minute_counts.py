@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerwatch.functions.columns import minute_bucket
+from ledgerwatch.operators.io import parquet_stream
 from ledgerwatch.sources.stores import ALERT_STORE_SCHEMA, TX_STORE_SCHEMA
 
 
 def minute_count_stream(spark: SparkSession, tx_path: str, alerts_path: str) -> DataFrame:
-    tx = spark.readStream.schema(TX_STORE_SCHEMA).parquet(tx_path).select(
+    tx = parquet_stream(spark, tx_path, TX_STORE_SCHEMA).select(
         minute_bucket(F.col("created_at")).alias("bucket"), F.lit(1).alias("t"), F.lit(0).alias("a"))
-    al = spark.readStream.schema(ALERT_STORE_SCHEMA).parquet(alerts_path).select(
+    al = parquet_stream(spark, alerts_path, ALERT_STORE_SCHEMA).select(
         minute_bucket(F.col("created_at")).alias("bucket"), F.lit(0).alias("t"), F.lit(1).alias("a"))
     return tx.unionByName(al).groupBy("bucket").agg(
         F.sum("t").cast("bigint").alias("tx_count"), F.sum("a").cast("bigint").alias("alert_count"))
