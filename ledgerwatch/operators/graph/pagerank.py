@@ -2,8 +2,8 @@
 
 Link shares are computed once, hash-partitioned by sender and persisted, so
 each iteration only shuffles the ranks and the (map-side combined) per-receiver
-contributions. Ranks are checkpointed every few iterations to keep the plan
-short and to survive lost executors.
+contributions. Ranks are written as a table every few iterations to keep the
+plan short and to survive lost executors.
 """
 
 from __future__ import annotations
@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.graph.edges import usable_amount
+from ledgerwatch.session import Stages
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 20,
              checkpoint_every: int = 5) -> DataFrame:
     """Unnormalised ranks: r'(b) = (1 - d) + d * sum r(a) * w(a,b) / out(a)."""
     base = 1.0 - damping
+    stages = Stages(edges.sparkSession, "pagerank")
     pairs = edges.groupBy("src_id", "dst_id").agg(F.sum(usable_amount(F.col("amount"))).alias("w"))
     pairs = pairs.filter(F.col("w").isNotNull())
     out = pairs.groupBy("src_id").agg(F.sum("w").alias("out"))
@@ -35,7 +37,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 20,
                                  (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
                                  .alias("pagerank_score")))
         if i % checkpoint_every == 0 or i == iterations:
-            ranks = ranks.checkpoint()
+            ranks = stages.put(ranks)
+            stages.drop(keep_last=1)
     links.unpersist()
     accounts.unpersist()
     return ranks

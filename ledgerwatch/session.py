@@ -61,3 +61,41 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
     ensure_checkpoint_dir(spark)
     return f"{checkpoint_root(spark)}/ledgerwatch/{name}-{uuid.uuid4().hex[:12]}"
+
+
+class Stages:
+    """Iteration tables written under the shared root, to cut long lineages.
+
+    ``checkpoint()`` keeps the originating plan for statistics, which grows with
+    every round of an iterative job; writing a round's result as a table and
+    reading it back starts the next round from a plain file scan. Folders made
+    here are removed by :meth:`drop` or :meth:`close`, never any other path.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = work_dir(spark, name)
+        self._made: list[str] = []
+        self._n = 0
+
+    def put(self, df):
+        self._n += 1
+        path = f"{self.root}/stage-{self._n:05d}"
+        df.write.parquet(path)
+        self._made.append(path)
+        return self.spark.read.parquet(path)
+
+    def drop(self, keep_last: int = 2) -> None:
+        """Remove older stage folders made by this object, keeping the newest ``keep_last``."""
+        while len(self._made) > keep_last:
+            self._remove(self._made.pop(0))
+
+    def close(self) -> None:
+        for path in self._made:
+            self._remove(path)
+        self._made = []
+
+    def _remove(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
