@@ -162,3 +162,34 @@ def graph_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.array("account_id").alias("accounts"), none_a.alias("transaction_ids"))
     del none_s
     return c.select(*cols).unionByName(g.select(*cols)).unionByName(b.select(*cols)).unionByName(h.select(*cols))
+
+
+# Reference statements in plain SQL over a table named sent_edges.
+GRAPH_ACCOUNTS_SQL = """
+SELECT account_id, count(DISTINCT out_id) AS out_edges, count(DISTINCT in_id) AS in_edges FROM (
+  SELECT src_id AS account_id, transaction_id AS out_id, NULL AS in_id FROM sent_edges
+  UNION ALL
+  SELECT dst_id, NULL, transaction_id FROM sent_edges) GROUP BY account_id
+"""
+
+WEIGHTED_GRAPH_SQL = """
+WITH e AS (SELECT DISTINCT transaction_id, src_id, dst_id, amount, timestamp, type, fraud_pattern, source
+           FROM sent_edges),
+p AS (SELECT src_id, dst_id, coalesce(sum(amount) FILTER (WHERE NOT isnan(amount)), 0.0) AS weight,
+             count(*) AS edge_count FROM e GROUP BY src_id, dst_id)
+SELECT src_id, dst_id, weight, edge_count,
+       (SELECT count(DISTINCT a) FROM (SELECT src_id AS a FROM p UNION ALL SELECT dst_id FROM p)) AS node_count,
+       (SELECT count(*) FROM p) AS pair_count
+FROM p
+"""
+
+VELOCITY_BURSTS_SQL = """
+WITH e AS (SELECT DISTINCT transaction_id, src_id, dst_id, amount, timestamp, type, fraud_pattern, source
+           FROM sent_edges WHERE timestamp IS NOT NULL),
+l AS (SELECT src_id, max(timestamp) AS latest FROM e GROUP BY src_id),
+w AS (SELECT e.* FROM e JOIN l USING (src_id)
+      WHERE floor((epoch_us(latest) - epoch_us(timestamp)) / 60000000) <= 10)
+SELECT 'burst' AS pattern, src_id AS account_id, count(*) AS tx_count, sum(amount) AS total_amount,
+       list_sort(list(transaction_id)) AS transaction_ids, 10 AS window_minutes
+FROM w GROUP BY src_id HAVING count(*) >= 20 ORDER BY tx_count DESC, account_id LIMIT 50
+"""

@@ -110,3 +110,71 @@ def write_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _deployment(spark, data_dir, "write_graph")
     store.merge_graph(spark, paths.edges, paths.accounts, flag_transactions(tables.valid(spark, data_dir)))
     return spark.read.schema(EDGE_SCHEMA).parquet(paths.edges)
+
+
+# Reference statements of the store reports in plain SQL over tables named
+# tx_store, alert_store and scan_runs; the tests compare the jobs with them.
+SUMMARY_STATS_SQL = """
+WITH n AS (SELECT max(created_at) AS now FROM tx_store)
+SELECT (SELECT count(*) FROM tx_store) AS total_transactions,
+       (SELECT count(*) FROM alert_store) AS total_alerts,
+       round((SELECT count(*) FROM alert_store) * 100.0
+             / greatest((SELECT count(*) FROM tx_store), 1), 3) AS fraud_rate_pct,
+       (SELECT count(*) FROM alert_store, n WHERE created_at >= now - INTERVAL 1 HOUR) AS alerts_last_hour,
+       (SELECT count(*) FROM alert_store, n WHERE created_at >= now - INTERVAL 1 MINUTE) AS alerts_last_minute,
+       (SELECT count(*) FROM tx_store, n WHERE created_at >= now - INTERVAL 1 MINUTE) AS tx_per_minute
+"""
+
+PATTERN_BREAKDOWN_SQL = """
+SELECT coalesce(fraud_pattern, 'unknown') AS pattern, count(*) AS count,
+       avg(confidence) AS avg_confidence,
+       sum(amount) FILTER (WHERE NOT isnan(amount)) AS total_amount
+FROM alert_store GROUP BY 1
+"""
+
+VOLUME_OVER_TIME_SQL = """
+WITH n AS (SELECT max(created_at) AS now FROM tx_store)
+SELECT strftime(timezone('UTC', created_at), '%Y-%m-%dT%H:%M:00') AS bucket, count(*) AS tx_count
+FROM tx_store, n WHERE created_at >= now - INTERVAL 6 HOUR GROUP BY 1
+"""
+
+ALERTS_OVER_TIME_SQL = """
+WITH n AS (SELECT max(created_at) AS now FROM tx_store)
+SELECT strftime(timezone('UTC', created_at), '%Y-%m-%dT%H:%M:00') AS bucket, count(*) AS alert_count
+FROM alert_store, n WHERE created_at >= now - INTERVAL 6 HOUR GROUP BY 1
+"""
+
+MODEL_PERFORMANCE_SQL = """
+SELECT avg(rf_score) AS avg_rf_score, avg(xgb_score) AS avg_xgb_score, avg(confidence) AS avg_confidence,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE iso_flag) END AS iso_flags,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE is_fraud_label) END AS true_positives,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE NOT is_fraud_label) END AS false_positives,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE is_fraud_label IS NULL) END AS unlabeled,
+       count(*) AS total
+FROM alert_store
+"""
+
+RECENT_ALERTS_SQL = """
+SELECT transaction_id, timestamp, sender_id, receiver_id, amount, confidence, reason, rf_score, xgb_score,
+       iso_flag, fraud_pattern, graph_pattern, created_at
+FROM alert_store ORDER BY created_at DESC, transaction_id LIMIT 20
+"""
+
+LAST_SCAN_SQL = """
+SELECT * FROM scan_runs ORDER BY scanned_at DESC, scan_id DESC LIMIT 1
+"""
+
+ALERT_BANDS_SQL = """
+SELECT transaction_id, confidence,
+       CASE WHEN confidence >= 0.8 THEN 'high' WHEN confidence >= 0.5 THEN 'medium' ELSE 'low' END
+         AS confidence_band,
+       coalesce(fraud_pattern, 'unknown') AS pattern, substring(sender_id, 1, 10) AS sender_short, amount
+FROM alert_store
+"""
+
+GRAPH_CONFIRMED_ALERTS_SQL = """
+SELECT transaction_id, sender_id, receiver_id, amount, confidence, fraud_pattern, graph_pattern, created_at,
+       (SELECT count(*) FROM alert_store WHERE graph_pattern IS NOT NULL) AS confirmed_total
+FROM alert_store WHERE graph_pattern IS NOT NULL
+ORDER BY created_at DESC, transaction_id LIMIT 50
+"""
