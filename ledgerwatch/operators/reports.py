@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.columns import is_finite, minute_bucket
+from ledgerwatch.functions.columns import minute_bucket
 
 
 def _now(tx: DataFrame) -> DataFrame:
@@ -21,8 +21,7 @@ def summary_stats(tx: DataFrame, alerts: DataFrame) -> DataFrame:
     now = _now(tx)
     tx_counts = tx.crossJoin(F.broadcast(now)).agg(
         F.count(F.lit(1)).alias("total_transactions"),
-        F.count_if(F.col("created_at") >= F.col("_now") - F.expr("INTERVAL 1 MINUTE")).alias("tx_per_minute"),
-        F.first("_now", ignorenulls=True).alias("_now_seen"))
+        F.count_if(F.col("created_at") >= F.col("_now") - F.expr("INTERVAL 1 MINUTE")).alias("tx_per_minute"))
     al = alerts.crossJoin(F.broadcast(now)).agg(
         F.count(F.lit(1)).alias("total_alerts"),
         F.count_if(F.col("created_at") >= F.col("_now") - F.expr("INTERVAL 1 HOUR")).alias("alerts_last_hour"),
@@ -154,4 +153,4 @@ def report_snapshot(tx: DataFrame, alerts: DataFrame, log: DataFrame, hours: flo
 
 __all__ = ["summary_stats", "pattern_breakdown", "alerts_over_time", "volume_over_time",
            "volume_alert_timeline", "model_performance", "recent_alerts", "graph_confirmed_alerts",
-           "last_scan", "alert_bands", "report_snapshot", "is_finite"]
+           "last_scan", "alert_bands", "report_snapshot"]

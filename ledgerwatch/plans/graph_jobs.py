@@ -145,7 +145,6 @@ def graph_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     snap = _snapshot(spark, data_dir)
     r = graph_scan(snap, as_of=scan_time(snap))
     cols = ["pattern", "key", "size", "total_amount", "score", "accounts", "transaction_ids"]
-    none_s = F.lit(None).cast("string")
     none_d = F.lit(None).cast("double")
     none_a = F.lit(None).cast("array<string>")
     c = r.cycles.select("pattern", F.array_join("transaction_ids", ",").alias("key"),
@@ -160,7 +159,6 @@ def graph_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     h = r.hubs.select("pattern", F.col("account_id").alias("key"), F.lit(None).cast("bigint").alias("size"),
                       none_d.alias("total_amount"), F.col("pagerank_score").alias("score"),
                       F.array("account_id").alias("accounts"), none_a.alias("transaction_ids"))
-    del none_s
     return c.select(*cols).unionByName(g.select(*cols)).unionByName(b.select(*cols)).unionByName(h.select(*cols))
 
 
