@@ -21,46 +21,44 @@ from ledgerwatch.llm.deobfuscation import disguised, letter_model, restore
 from ledgerwatch.llm.words import WORD_CHARACTERS, hash_word, hash_words
 from ledgerwatch.plans.tables import table_path
 
-WORD_BITS = 20        # words share 2**20 slots, which bounds the model at 8 MB
-ERRORS_OFF = 3.0      # standard errors taken off a word's log-odds
-LEAST_WEIGHT = 0.7    # weaker words are left out
-EVIDENCE_BOUND = 40   # evidence beyond this counts as this much
+TRAINING_ROWS = 20_000  # labelled documents to learn from at most, taken in the order of a hash of their ids
+ERRORS_OFF = 3.0        # standard errors taken off a word's log-odds
+LEAST_WEIGHT = 0.7      # weaker words are left out
+EVIDENCE_BOUND = 40     # evidence beyond this counts as this much
 HELD_OUT_FOLDS = 5
 
 
 @dataclass
 class ToxicityModel:
     letters: np.ndarray  # trigram costs of the decoder
-    weights: np.ndarray  # one weight for each word slot
+    words: np.ndarray    # hashes of telling words, ascending
+    weights: np.ndarray  # their weights
     slope: float
     offset: float
 
 
-def _slots(column: pa.Array, letters: np.ndarray, known: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Word slots of all texts of a column, restored words included, and each one's text index."""
+def _words(column: pa.Array, letters: np.ndarray, known: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a column, restored words included, and each one's text index."""
     words, bounds = hash_words(column, WORD_CHARACTERS)
     texts = np.repeat(np.arange(len(column)), np.diff(bounds))
     written, owners = disguised(column)
     for word in written:
         if word not in known:
-            known[word] = hash_word(restore(word, letters) or " ") >> (64 - WORD_BITS)
-    restored = np.fromiter((known[word] for word in written), np.int64, len(written))
+            known[word] = hash_word(restore(word, letters) or " ")
+    restored = np.fromiter((known[word] for word in written), np.uint64, len(written))
     if len(known) > 1_000_000:  # only a memory of earlier answers
         known.clear()
-    slots = (words >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    return np.concatenate((slots, restored)), np.concatenate((texts, owners))
+    return np.concatenate((words, restored)), np.concatenate((texts, owners))
 
 
-def _distinct(slots: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    both = np.unique((texts << WORD_BITS) | slots)
-    return both & ((1 << WORD_BITS) - 1), both >> WORD_BITS
-
-
-def _evidence(column: pa.Array, model: ToxicityModel, known: dict[str, int]) -> np.ndarray:
-    slots, texts = _slots(column, model.letters, known)
-    telling = model.weights[slots] != 0
-    slots, texts = _distinct(slots[telling], texts[telling])
-    total = np.bincount(texts, weights=model.weights[slots], minlength=len(column))
+def _evidence(words: np.ndarray, texts: np.ndarray, count: int, telling: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Summed weights of each text's distinct telling words."""
+    if not len(telling):
+        return np.zeros(count)
+    at = np.minimum(np.searchsorted(telling, words), len(telling) - 1)
+    found = telling[at] == words
+    both = np.unique(texts[found] * len(telling) + at[found])
+    total = np.bincount(both // len(telling), weights=weights[both % len(telling)], minlength=count)
     return np.clip(total, -EVIDENCE_BOUND, EVIDENCE_BOUND)
 
 
@@ -78,41 +76,32 @@ def _fit_curve(rows: list, rounds: int = 50) -> tuple[float, float]:
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from every row of ``labels (doc_id, toxic)`` that has a document and a label.
+    """Learn from ``labels (doc_id, toxic)`` of documents that have a label.
 
-    The letter model counts all texts. What reaches the driver is bounded by the
-    model's fixed size. Without labelled rows every score is the same.
+    The letter model counts all texts; the words' weights come from at most
+    ``TRAINING_ROWS`` labelled documents, whose ids are broadcast. Without
+    labelled rows every score is the same.
     """
     letters = letter_model(documents)
 
     def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
         for batch in batches:
-            slots, texts = _distinct(*_slots(batch.column(1), letters, known))
+            words, texts = _words(batch.column(1), letters, known)
+            order = np.lexsort((words, texts))
+            words, texts = words[order], texts[order]
+            new = np.concatenate(([True], (words[1:] != words[:-1]) | (texts[1:] != texts[:-1])))[:len(words)]
+            words, texts = words[new], texts[new]
             ends = np.searchsorted(texts, np.arange(len(batch) + 1))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(slots, pa.int32()))],
-                ["doc_id", "slots"])
-
-    def counts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << WORD_BITS), np.int64)
-        for batch in batches:
-            sizes = np.diff(batch.column(1).offsets.to_numpy())
-            toxic = np.repeat(batch.column(0).to_numpy(), sizes)
-            slots = batch.column(1).flatten().to_numpy()
-            for label in (0, 1):
-                counts[label] += np.bincount(slots[toxic == label], minlength=1 << WORD_BITS)
-        seen = np.flatnonzero(counts.sum(axis=0))
-        for a in range(0, len(seen), 50_000):
-            part = seen[a:a + 50_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[0, part]), pa.array(counts[1, part])],
-                                             ["slot", "clean", "toxic"])
-
-    known_labels = labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
-        F.max(F.when(F.col("toxic") > 0, 1).otherwise(0)).alias("toxic"))
-    ids = documents.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), "text")
-    marked = ids.mapInArrow(words_of, "doc_id bigint, slots array<int>").join(known_labels, "doc_id").select(
-        "toxic", "slots").persist()
+                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words.view(np.int64)))],
+                ["toxic", "words"])
+
+    chosen = labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
+        F.max(F.when(F.col("toxic") > 0, 1).otherwise(0)).alias("toxic")).orderBy(
+        F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
+    marked = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text").mapInArrow(
+        words_of, "toxic int, words array<bigint>").persist()
     try:
         sizes = {row.toxic: row["count"] for row in marked.groupBy("toxic").count().collect()}
         clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
@@ -120,27 +109,27 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         a, b = F.col("toxic") + 0.5, F.col("clean") + 0.5
         rest_a, rest_b = F.lit(toxic) - F.col("toxic") + 0.5, F.lit(clean) - F.col("clean") + 0.5
         odds = F.log(a * rest_b / (b * rest_a))
-        error = F.sqrt(1 / a + 1 / b + 1 / rest_a + 1 / rest_b)
-        weight = F.signum(odds) * (F.abs(odds) - ERRORS_OFF * error)
-        telling = marked.mapInArrow(counts_of, "slot bigint, clean bigint, toxic bigint").groupBy("slot").agg(
-            F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).filter(
-            F.abs(odds) - ERRORS_OFF * error >= LEAST_WEIGHT).select("slot", weight.alias("weight")).collect()
-        weights = np.zeros(1 << WORD_BITS, np.float32)
-        for row in telling:
-            weights[row.slot] = row.weight
+        sure = F.abs(odds) - ERRORS_OFF * F.sqrt(1 / a + 1 / b + 1 / rest_a + 1 / rest_b)
+        counts = marked.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
+            F.sum(1 - F.col("toxic")).alias("clean"), F.sum("toxic").alias("toxic"))
+        rows = counts.filter(sure >= LEAST_WEIGHT).select("word", (F.signum(odds) * sure).alias("weight")).collect()
+        telling = np.array([row.word for row in rows], np.int64).view(np.uint64)
+        order = np.argsort(telling)
+        telling, weights = telling[order], np.array([row.weight for row in rows])[order]
 
         def sums_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                sums = np.concatenate(([0.0], np.cumsum(weights[batch.column(1).flatten().to_numpy()], dtype=float)))
-                ends = batch.column(1).offsets.to_numpy()
-                total = np.clip(sums[ends[1:] - ends[0]] - sums[ends[:-1] - ends[0]], -EVIDENCE_BOUND, EVIDENCE_BOUND)
+                column = batch.column(1)
+                words = column.flatten().to_numpy().view(np.uint64)
+                texts = np.repeat(np.arange(len(batch)), np.diff(column.offsets.to_numpy()))
+                total = _evidence(words, texts, len(batch), telling, weights)
                 yield pa.RecordBatch.from_arrays([pa.array(np.round(total, 1)), batch.column(0)], ["x", "toxic"])
 
         curve = marked.mapInArrow(sums_of, "x double, toxic int").groupBy("x", "toxic").count().collect()
     finally:
         marked.unpersist()
     slope, offset = _fit_curve(curve) if curve else (1.0, -1.0)
-    return ToxicityModel(letters, weights, slope, offset)
+    return ToxicityModel(letters, telling, weights, slope, offset)
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
@@ -149,7 +138,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        total = _evidence(column, model, known)
+        total = _evidence(*_words(column, model.letters, known), len(column), model.words, model.weights)
         return pa.array(1 / (1 + np.exp(-(model.slope * total + model.offset))))
 
     return score(text)
