@@ -55,7 +55,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+def byte_powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the multiplier and of its inverse modulo 2**64."""
     inverse = np.uint64(pow(int(_MULTIPLIER), -1, 1 << 64))
     up, down = np.full(length, _MULTIPLIER), np.full(length, inverse)
@@ -93,7 +93,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         base = starts[at]
         to = max(at + 1, int(np.searchsorted(ends, base + CHUNK_BYTES, side="right")))
         part = data[base:ends[to - 1]]
-        up, down = _powers(max(CHUNK_BYTES, 1 << (len(part) - 1).bit_length()))
+        up, down = byte_powers(max(CHUNK_BYTES, 1 << (len(part) - 1).bit_length()))
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(_byte_values()[part] * up[:len(part)], out=sums[1:])
         s, e = starts[at:to] - base, ends[at:to] - base
