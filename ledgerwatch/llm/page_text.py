@@ -201,18 +201,21 @@ def extract_page_text(pages: DataFrame) -> DataFrame:
     place = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)([^?#]*)", 1)
     path = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)([^?#]*)", 2)
     slim = blocks.select("page_id", "key", F.lower(place).alias("host"), path.alias("path"),
-                         F.transform("b.texts", lambda t: F.xxhash64(t)).alias("blocks"))
+                         F.transform("b.texts", lambda t: F.hash(t)).alias("blocks"))
     ordered = numbered(slim, ["host", "path", "page_id", "key"], stages)
     aligned = _neighbours(ordered).mapInArrow(
         _align, f"key bigint, neighbour_id {pages.schema['page_id'].dataType.simpleString()}, shared array<int>")
     aligned = aligned.groupBy("key").agg(F.min_by("neighbour_id", F.struct("neighbour_id", "shared")).alias("neighbour_id"),
                                          F.min_by("shared", F.struct("neighbour_id", "shared")).alias("shared"))
     aligned = stages.put(aligned)
-    kept = F.filter(F.arrays_zip("b.texts", "b.marks", F.sequence(F.lit(0), F.size("b.texts"))),
-                    lambda x: (x["marks"] == IN) | ((x["marks"] == OPEN) & ~F.array_contains("shared", x["2"])))
-    text = F.array_join(F.transform(kept, lambda x: x["texts"]), "\n\n")
-    found = blocks.join(aligned, "key").select("page_id", "url", text.alias("text"), "neighbour_id",
-                                               F.size("shared").alias("n_shared"))
+    # Only text that may stay is moved to the alignments.
+    numbers = F.sequence(F.lit(0), F.greatest(F.size("b.texts"), F.lit(1)) - 1)
+    cells = F.filter(F.arrays_zip(F.col("b.texts").alias("text"), F.col("b.marks").alias("mark"), numbers.alias("at")),
+                     lambda x: x["mark"] != OUT)
+    left = F.filter("cells", lambda x: (x["mark"] == IN) | ~F.array_contains("shared", x["at"]))
+    text = F.array_join(F.transform(left, lambda x: x["text"]), "\n\n")
+    found = blocks.select("page_id", "url", "key", cells.alias("cells")).join(aligned, "key").select(
+        "page_id", "url", text.alias("text"), "neighbour_id", F.size("shared").alias("n_shared"))
     return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "neighbour_id", "n_shared")
 
 
