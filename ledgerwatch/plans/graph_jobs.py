@@ -29,12 +29,9 @@ def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_time(edges: DataFrame) -> datetime:
     """The scan's "now": midnight after the latest timed edge, so a day's activity is complete."""
-    latest = edges.agg(F.max("timestamp")).first()[0]
-    if latest is None:
-        return datetime.now(timezone.utc)
-    latest = latest.astimezone(timezone.utc) if latest.tzinfo else latest.replace(tzinfo=timezone.utc)
-    day = latest.replace(hour=0, minute=0, second=0, microsecond=0)
-    return day + timedelta(days=1)
+    seconds = edges.agg(F.unix_seconds(F.max("timestamp"))).first()[0]
+    latest = datetime.now(timezone.utc) if seconds is None else datetime.fromtimestamp(seconds, timezone.utc)
+    return latest.replace(hour=0, minute=0, second=0, microsecond=0) + timedelta(days=1)
 
 
 def graph_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,18 +43,18 @@ def weighted_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return edge_ops.weighted_graph(_edges(spark, data_dir)).checkpoint()
 
 
-def cycles_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+def cycles_recent(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     snap = _snapshot(spark, data_dir)
-    return cycles.detect_cycles(snap, since_hours=24.0, as_of=scan_time(snap))
+    return cycles.detect_cycles(snap, since_hours=24.0, as_of=as_of or scan_time(snap))
 
 
 def cycles_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycles.detect_cycles(_snapshot(spark, data_dir), since_hours=None)
 
 
-def cycles_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+def cycles_unique(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     snap = _snapshot(spark, data_dir)
-    return cycles.detect_cycles(snap, since_hours=24.0, as_of=scan_time(snap), one_per_loop=True)
+    return cycles.detect_cycles(snap, since_hours=24.0, as_of=as_of or scan_time(snap), one_per_loop=True)
 
 
 def velocity_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,14 +21,14 @@ MESSAGE_FIELDS = [
     "fraud_pattern", "source",
 ]
 
-CORRUPT = "_corrupt_record"
-
-MESSAGE_TEXT_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType()) for n in MESSAGE_FIELDS]
-    + [T.StructField(CORRUPT, T.StringType())])
+MESSAGE_TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in MESSAGE_FIELDS])
 
 LABEL_SCHEMA = T.StructType([T.StructField("is_fraud", T.BooleanType())])
 
+# A JSON string, or a number (also NaN and infinities) with nothing of its kind after it.
+STRING_OR_NUMBER = (r'"((?:[^"\\]|\\.)*+)"'
+                    r"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?![0-9.eE+-])|NaN|[+-]?Infinity)")
+
 RECORD_SCHEMA = T.StructType([
     T.StructField("msg_offset", T.LongType()),
     T.StructField("msg_partition", T.IntegerType()),
@@ -37,10 +37,6 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("msg_time", T.TimestampType()),
 ])
 
-# Jackson writes non-numeric doubles back as quoted words; give them their bare text.
-_NON_NUMERIC = {'"NaN"': "NaN", '"Infinity"': "Infinity", '"-Infinity"': "-Infinity",
-                '"+Infinity"': "Infinity"}
-
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Read stored topic records with their fixed schema."""
@@ -52,11 +48,9 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["msg_partition", "msg_offset"])
 
 
-def _json_text(field: Column) -> Column:
-    expr = field
-    for quoted, bare in _NON_NUMERIC.items():
-        expr = F.when(field == F.lit(quoted), F.lit(bare)).otherwise(expr)
-    return expr
+def exact_numbers(raw: Column) -> Column:
+    """JSON text with every number in quotes, so that parsing keeps its characters."""
+    return F.regexp_replace(raw, STRING_OR_NUMBER, '"$1$2"')
 
 
 def decode(records: DataFrame) -> DataFrame:
@@ -69,27 +63,24 @@ def decode(records: DataFrame) -> DataFrame:
     field is null.
     """
     raw = F.col("msg_value").cast("string")
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    # Within brackets, anything before or after the one object is an error or a second element.
+    alone = F.from_json(F.concat(F.lit("["), exact_numbers(F.col("raw")), F.lit("]")), T.ArrayType(MESSAGE_TEXT_SCHEMA), strict)
     parsed = records.select(
         F.col("msg_partition").alias("kafka_partition"),
         F.col("msg_offset").alias("kafka_offset"),
         F.col("msg_key").cast("string").alias("kafka_key"),
         F.col("msg_time").alias("broker_time"),
         F.when(F.is_valid_utf8(raw), raw).alias("raw"),
-    ).withColumn("_m", F.from_json("raw", MESSAGE_TEXT_SCHEMA,
-                                   {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
-                                    "allowNonNumericNumbers": "true"})
-    ).withColumn("_l", F.from_json("raw", LABEL_SCHEMA, {"mode": "PERMISSIVE"}))
-    trimmed = F.trim(F.col("raw"))
-    ok = (F.col("raw").isNotNull() & F.col("_m").isNotNull()
-          & F.col(f"_m.{CORRUPT}").isNull()
-          & trimmed.startswith("{") & trimmed.endswith("}"))
-    parsed = parsed.withColumn("parse_ok", F.coalesce(ok, F.lit(False)))
-    fields = [F.when(F.col("parse_ok"), _json_text(F.col(f"_m.{n}"))).alias(n) for n in MESSAGE_FIELDS]
+    ).withColumn("_all", alone)
+    ok = (F.size("_all") == 1) & F.get("_all", F.lit(0)).isNotNull() & F.col("raw").rlike(r"^\s*\{")
+    parsed = parsed.withColumn("parse_ok", F.coalesce(ok, F.lit(False))).withColumn(
+        "_m", F.when(F.col("parse_ok"), F.get("_all", F.lit(0))))
+    # Only a bare true or false is a label; the same word as a string is text.
+    label = F.when(F.col("_m.is_fraud").isin("true", "false"), F.from_json("raw", LABEL_SCHEMA, strict)["is_fraud"])
     return parsed.select(
         "kafka_partition", "kafka_offset", "kafka_key", "broker_time", "raw", "parse_ok",
-        *fields,
-        F.when(F.col("parse_ok"), F.col("_l.is_fraud")).alias("label"),
-    )
+        *(F.col(f"_m.{n}").alias(n) for n in MESSAGE_FIELDS), label.alias("label"))
 
 
 DECODED_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_key", "broker_time", "parse_ok",

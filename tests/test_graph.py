@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 from datetime import datetime, timedelta, timezone
+from decimal import Decimal
 
 import pytest
 
@@ -155,3 +156,35 @@ def test_duplicate_edges_collapse_flagged_if_any(spark):
     wg = {(r.src_id, r.dst_id): (r.weight, r.edge_count, r.node_count, r.pair_count)
           for r in weighted_graph(df).collect()}
     assert wg == {("A", "B"): (5.0, 1, 2, 2), ("B", "A"): (0.0, 1, 2, 2)}
+
+
+def test_cycle_of_edges_that_share_an_id(spark):
+    rows = [("x", "A", "B", 0.1, T0, False), ("x", "B", "C", 0.2, T0, False), ("a", "C", "A", 0.3, T0, False)]
+    got = cycles.detect_cycles(edges_df(spark, rows), since_hours=None).collect()
+    assert sorted(tuple(r.transaction_ids) for r in got) == [("a", "x", "x"), ("x", "a", "x"), ("x", "x", "a")]
+    assert {r.total_amount for r in got} == {0.6}
+
+
+def test_largest_cycles_of_stored_edges(spark, sf_dir):
+    """The top 50 against a depth-first search with exact sums."""
+    table = unique_edges(spark.read.parquet(f"{sf_dir}/sent_edges.parquet"))
+    out = {}
+    for k, e in enumerate(table.collect()):
+        if e.amount is not None and e.amount >= 0:
+            out.setdefault(e.src_id, []).append((k, e.dst_id, e.transaction_id, Decimal(repr(e.amount))))
+    found = []
+
+    def walk(start, at, used):
+        for edge in out.get(at, ()):
+            if edge not in used:
+                path = [*used, edge]
+                if edge[1] == start:
+                    found.append((-sum(e[3] for e in path), [e[2] for e in path]))
+                if len(path) < 5:
+                    walk(start, edge[1], path)
+
+    for account in list(out):
+        walk(account, account, [])
+    expected = [(ids, float(-total)) for total, ids in sorted(found)[:50]]
+    got = cycles.detect_cycles(table, since_hours=None).collect()
+    assert [(r.transaction_ids, r.total_amount) for r in got] == expected
