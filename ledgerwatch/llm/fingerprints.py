@@ -26,6 +26,7 @@ RADIUS = 6
 SEARCH_EVERY = 50   # documents whose id is divisible by this are searched for
 _LANES = (1 << 32) | 1
 _LOW = (1 << 32) - 1
+_NO_ID = -(1 << 63)
 
 
 def _votes() -> list[Column]:
@@ -49,16 +50,16 @@ def _half(half: int) -> Column:
     return bits
 
 
-def text_fingerprints(texts: DataFrame, by: list[str], carry: list[str], text: str = "text") -> DataFrame:
-    """``by``, ``carry``, ``high`` and ``low``: the fingerprint of each text, one for each value of ``by``.
+def text_fingerprints(texts: DataFrame, by: list[str]) -> DataFrame:
+    """``by``, ``high`` and ``low``: the fingerprint of each ``text``, one for each value of the columns ``by``.
 
     Texts that differ only in case or white space have equal fingerprints. Null
     and wordless texts have all bits zero.
     """
-    words = F.array_distinct(F.split(F.lower(text), r"\s+"))
-    rows = texts.select(*by, *carry, F.explode_outer(words).alias("word")).withColumn("word", F.nullif("word", F.lit("")))
-    votes = rows.groupBy(*by).agg(*(F.any_value(c).alias(c) for c in carry), *_votes())
-    return votes.select(*by, *carry, _half(1).alias("high"), _half(0).alias("low"))
+    words = F.array_distinct(F.split(F.lower("text"), r"\s+"))
+    rows = texts.select(*by, F.explode_outer(words).alias("word")).withColumn("word", F.nullif("word", F.lit("")))
+    votes = rows.groupBy(*by).agg(*_votes())
+    return votes.select(*by, _half(1).alias("high"), _half(0).alias("low"))
 
 
 def likeness(high: str, low: str, other_high: str, other_low: str) -> Column:
@@ -109,35 +110,38 @@ def edited_likeness(documents: DataFrame, stages: Stages) -> DataFrame:
     texts count as empty. Returns ``doc_id, n_chars, edited_sha256, high, low,
     edited_high, edited_low, next_high, next_low`` for every row.
     """
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.withColumn("key", F.struct(F.isnull("doc_id").alias("none"), F.coalesce(F.col("doc_id"), F.lit(0)).alias("id"),
-                                             F.xxhash64("text").alias("hash")))
-    slim = texts.groupBy("key").agg(F.any_value(F.length("text")).alias("n"))
-    order = numbered(slim, [F.col("key.none"), F.col("key.id").desc(), F.col("key.hash")], stages)
-    order = stages.put(order)
+    # The key holds the id, so that every later step reads one and the same shuffle of the texts.
+    text = F.coalesce("text", F.lit(""))
+    texts = documents.select(F.coalesce("doc_id", F.lit(_NO_ID)).cast("bigint").alias("id"), F.xxhash64(text).alias("hash"),
+                             text.alias("text"))
+    key, asker = ["id", "hash"], [F.col("asker_id").alias("id"), F.col("asker_hash").alias("hash")]
+    slim = texts.groupBy(*key).agg(F.max(F.length("text")).alias("n"))
+    order = stages.put(numbered(slim, [F.col("id").desc(), F.col("hash")], stages))
     last = order.agg(F.max("position")).first()[0] or 0
-    before = order.select("key", F.when(F.col("position") == last, 0).otherwise(F.col("position") + 1).alias("position"),
+    before = order.select(F.col("id").alias("asker_id"), F.col("hash").alias("asker_hash"),
+                          F.when(F.col("position") == last, 0).otherwise(F.col("position") + 1).alias("position"),
                           F.floor(F.col("n") / 3).cast("int").alias("asked"))
     # What each document has to hand to the one before it.
-    asked = stages.put(order.select("key", "position").join(before.withColumnRenamed("key", "asker"), "position"))
+    asked = stages.put(order.select(*key, "position").join(before, "position").drop("position"))
 
-    pieces = texts.join(asked, "key").select(F.col("asker").alias("key"), F.substring("text", F.lit(1), F.col("asked")).alias("piece"))
-    pieces = pieces.dropDuplicates(["key"])
+    pieces = texts.join(asked, key).select(*asker, F.substring("text", F.lit(1), F.col("asked")).alias("piece")).groupBy(
+        *key).agg(F.max("piece").alias("piece"))  # rows that repeat hand over the same piece
     n = F.length("text")
-    edited = texts.join(pieces, "key").select(
-        F.monotonically_increasing_id().alias("row"), "key", "doc_id", n.cast("bigint").alias("n_chars"), "text",
+    edited = texts.join(pieces, key).select(
+        F.monotonically_increasing_id().alias("row"), *key, n.cast("bigint").alias("n_chars"), "text",
         F.concat(F.substring("text", F.lit(1), n - F.floor(n / 3).cast("int")), "piece").alias("edited"))
-    sides = edited.select("row", "key", "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.explode(
-        F.array(F.struct(F.lit(0).alias("side"), F.col("text")), F.struct(F.lit(1).alias("side"), F.col("edited").alias("text")))
-    ).alias("s")).select("row", "key", "doc_id", "n_chars", "edited_sha256", "s.side", "s.text")
-    prints = text_fingerprints(sides, ["row", "side"], ["key", "doc_id", "n_chars", "edited_sha256"])
-    both = prints.groupBy("row").agg(
-        *(F.any_value(c).alias(c) for c in ("key", "doc_id", "n_chars", "edited_sha256")),
+    # Grouping by the key first keeps the votes where the texts are.
+    one = [*key, "row", "n_chars", "edited_sha256"]
+    sides = edited.withColumn("edited_sha256", F.sha2("edited", 256)).select(*one, F.explode(F.array(
+        F.struct(F.lit(0).alias("side"), F.col("text")), F.struct(F.lit(1).alias("side"), F.col("edited").alias("text")))).alias("s"))
+    both = text_fingerprints(sides.select(*one, "s.side", "s.text"), [*one, "side"]).groupBy(*one).agg(
         *(F.max(F.when(F.col("side") == side, F.col(c))).alias(name + c) for side, name in ((0, ""), (1, "edited_"))
           for c in ("high", "low")))
     both = stages.put(both.drop("row"))
-    following = both.join(asked, "key").groupBy("asker").agg(F.any_value("high").alias("next_high"), F.any_value("low").alias("next_low"))
-    return both.join(following, F.col("key") == F.col("asker")).drop("key", "asker")
+    following = both.join(asked, key).groupBy(*asker).agg(F.max_by(F.struct("high", "low"), "high").alias("next"))
+    return both.join(following, key).select(
+        F.nullif("id", F.lit(_NO_ID)).alias("doc_id"), "n_chars", "edited_sha256", "high", "low", "edited_high", "edited_low",
+        F.col("next.high").alias("next_high"), F.col("next.low").alias("next_low"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def test_fingerprints_of_close_and_odd_texts(spark, documents):
     rows = [(1, " ".join(words)), (2, "  ".join(words).upper()), (3, " ".join(words[:-5])), (4, " ".join(words[::-1][:150])),
             (5, None), (6, ""), (7, " \n"), (8, "a a a"), (9, "x" * 200_000)]
     out = {r.doc_id: (r.high % 2**64) << 64 | r.low % 2**64
-           for r in text_fingerprints(documents(rows), ["doc_id"], []).collect()}
+           for r in text_fingerprints(documents(rows), ["doc_id"]).collect()}
     assert out[1] == out[2] and out[5] == out[6] == out[7] == 0
     assert (out[1] ^ out[3]).bit_count() < 20 < (out[1] ^ out[9]).bit_count()
 
