@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from ledgerwatch.functions.columns import TYPE_CODES, is_plain_decimal
+from ledgerwatch.functions.ordering import numbered
 from ledgerwatch.functions.ranking import ranked
+from ledgerwatch.session import Stages
 
 HISTORY_TEXT_COLUMNS = ["step", "type", "amount", "nameOrig", "oldbalanceOrg", "newbalanceOrig",
                         "nameDest", "oldbalanceDest", "newbalanceDest", "isFraud", "isFlaggedFraud"]
@@ -42,14 +43,12 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     ``line_no`` follows file order: file path, then position within the file.
     """
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in HISTORY_TEXT_COLUMNS])
-    df = (spark.read.schema(text_schema).option("header", "false").option("mode", "PERMISSIVE")
-          .csv(path).select("*", F.col("_metadata.file_path").alias("_file"),
-                            F.col("_metadata.row_index").alias("_row")))
-    # One row per input file: small, so ordering them in one task is fine.
-    files = df.select("_file").distinct().withColumn("_file_no", F.dense_rank().over(Window.orderBy("_file")))
-    df = df.join(F.broadcast(files), "_file")
-    df = ranked(df, F.col("_file_no") * F.lit(1 << 40) + F.col("_row"), [], name="line_no")
-    return df.select("line_no", *HISTORY_TEXT_COLUMNS)
+    lines = spark.read.schema(text_schema).option("header", "false").option("mode", "PERMISSIVE").csv(path)
+    # A file is read in blocks, and a block's lines in order.
+    lines = lines.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+                         F.monotonically_increasing_id().alias("_line"))
+    ordered = numbered(lines, ["_file", "_block", "_line"], Stages(spark, "history-lines"))
+    return ordered.select(F.col("position").alias("line_no"), *HISTORY_TEXT_COLUMNS)
 
 
 def _parsed_checks() -> Column:

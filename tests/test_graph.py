@@ -178,7 +178,7 @@ def test_largest_cycles_of_stored_edges(spark, sf_dir):
         for edge in out.get(at, ()):
             if edge not in used:
                 path = [*used, edge]
-                if edge[1] == start:
+                if edge[1] == start and used:
                     found.append((-sum(e[3] for e in path), [e[2] for e in path]))
                 if len(path) < 5:
                     walk(start, edge[1], path)
