@@ -32,10 +32,13 @@ LEAST_PASSAGE_WORDS = 8   # a shorter text says too little to be told from chanc
 DIMENSIONS = 256          # of the latent space
 BLOCK_PASSAGES = 256      # passages that share a latent space
 MOST_PASSAGES = 20_000    # passages that one pass over the documents looks for; bounds what tasks are sent
+COMMON_WEIGHT = 1.0       # lighter words, those of over a third of all documents, don't count for the cosine
 LEAST_COSINE = 0.3
 LEAST_OVERLAP = 0.7       # share of the passage's words on the common subsequence
 LEAST_ANSWER = 0.6        # share of the answer's words found in the window
 
+STEPS_AT_ONCE = 1000      # bounds the memory for their vectors
+
 MATCHES = "array<struct<item_id: bigint, cosine: double, overlap: double>>"
 
 
@@ -44,6 +47,7 @@ class Passage:
     item_id: int
     words: np.ndarray   # hashes in text order
     answer: np.ndarray  # hashes of the marked answer's words, if any
+    terms: np.ndarray | None = None  # the words as places in the block's vocabulary
 
 
 @dataclass
@@ -51,10 +55,9 @@ class Block:
     """Passages with a latent space of their own."""
     passages: list[Passage]
     vocabulary: np.ndarray  # ascending word hashes
-    weights: np.ndarray     # inverse document frequencies
-    basis: np.ndarray       # terms x dimensions, times weight
+    telling: np.ndarray     # whether a word counts for the cosine
+    basis: np.ndarray       # terms x dimensions, times inverse document frequency
     latent: np.ndarray      # passages x dimensions, of length one
-    least_mass: float       # squared weight that a window needs to be worth a look
 
 
 def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -110,13 +113,18 @@ def fit_blocks(documents: DataFrame, benchmark: DataFrame) -> list[list[Block]]:
         chosen = passages[a:a + BLOCK_PASSAGES]
         own = np.unique(np.concatenate([p.words for p in chosen]))
         weight = weights[np.searchsorted(vocabulary, own)]
-        terms = [np.unique(np.searchsorted(own, p.words)) for p in chosen]
+        for passage in chosen:
+            passage.terms = np.searchsorted(own, passage.words)
+        terms = [np.unique(p.terms) for p in chosen]
+        telling = weight >= COMMON_WEIGHT
+        if not all(telling[t].any() for t in terms):  # a passage of common words only needs them
+            telling[:] = True
+        weight = np.where(telling, weight, 0.0)
         rows = spark.createDataFrame([(t.tolist(), weight[t].tolist()) for t in terms], "terms array<int>, weights array<double>")
         basis = leading_directions(rows, len(own), DIMENSIONS) * weight[:, None]
         latent = np.stack([basis[t].sum(axis=0) for t in terms])
         latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
-        mass = min((weight[t] ** 2).sum() for t in terms)
-        blocks.append(Block(chosen, own, weight, basis.astype(np.float32), latent.astype(np.float32), LEAST_OVERLAP * mass / 2))
+        blocks.append(Block(chosen, own, telling, basis.astype(np.float32), latent.astype(np.float32)))
     step = MOST_PASSAGES // BLOCK_PASSAGES
     return [blocks[a:a + step] for a in range(0, len(blocks), step)]
 
@@ -138,28 +146,45 @@ def _search(words: np.ndarray, bounds: np.ndarray, block: Block, found: list[dic
     """Add the block's matches in each text to ``found``: item to best (cosine, overlap)."""
     at = np.minimum(np.searchsorted(block.vocabulary, words), len(block.vocabulary) - 1)
     known = block.vocabulary[at] == words
-    mass = np.concatenate(([0.0], np.cumsum(np.where(known, block.weights[at] ** 2, 0.0))))
-    # Windows start at every passage length within a text.
-    counts = np.maximum(1, -(-(np.diff(bounds) - PASSAGE_WORDS) // PASSAGE_WORDS))
+    # Vectors of steps of one passage length; a window is a step and the next one of the same text.
+    counts = np.maximum(1, -(-np.diff(bounds) // PASSAGE_WORDS))
     texts = np.repeat(np.arange(len(counts)), counts)
-    steps = np.arange(len(texts)) - np.repeat(np.cumsum(counts) - counts, counts)
-    starts = bounds[texts] + steps * PASSAGE_WORDS
+    first = np.cumsum(counts) - counts
+    starts = bounds[texts] + (np.arange(len(texts)) - first[texts]) * PASSAGE_WORDS
     ends = np.minimum(starts + WINDOW_WORDS, bounds[texts + 1])
-    for w in np.flatnonzero(mass[ends] - mass[starts] >= block.least_mass).tolist():
-        a, b = int(starts[w]), int(ends[w])
-        inside = np.unique(at[a:b][known[a:b]])
-        vector = block.basis[inside].sum(axis=0)
-        cosines = block.latent @ vector / max(float(np.linalg.norm(vector)), 1e-12)
-        window = None
-        for p in np.flatnonzero(cosines >= LEAST_COSINE).tolist():
+    for a in range(0, len(starts), STEPS_AT_ONCE):
+        b = min(a + STEPS_AT_ONCE, len(starts))
+        more = min(b + 1, len(starts))  # the last window reaches into the next step
+        low, high = starts[a], starts[more] if more < len(starts) else len(words)
+        telling = low + np.flatnonzero(known[low:high] & block.telling[at[low:high]])
+        if not len(telling):
+            continue
+        step = np.searchsorted(starts, telling, side="right") - 1 - a
+        new = np.flatnonzero(np.concatenate(([True], step[1:] != step[:-1])))
+        sums = np.zeros((more - a + 1, block.basis.shape[1]), np.float32)
+        sums[step[new]] = np.add.reduceat(block.basis[at[telling]], new, axis=0)
+        follows = np.append(texts[a + 1:b] == texts[a:b - 1], b < len(texts) and texts[min(b, len(texts) - 1)] == texts[b - 1])
+        vectors = sums[:b - a] + sums[1:b - a + 1] * follows[:, None]
+        cosines = vectors @ block.latent.T / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+        likely = np.argwhere(cosines >= LEAST_COSINE)
+        present, window, before = np.zeros(len(block.vocabulary), bool), None, -1
+        for w, p in likely.tolist():
+            here = slice(int(starts[a + w]), int(ends[a + w]))
+            if w != before:
+                present[:] = False
+                present[at[here][known[here]]] = True
+                before, window = w, None
             passage = block.passages[p]
-            if len(passage.answer) and np.isin(passage.answer, words[a:b]).mean() < LEAST_ANSWER:
+            # No subsequence is longer than the number of words that both have.
+            if np.count_nonzero(present[passage.terms]) < LEAST_OVERLAP * len(passage.words):
+                continue
+            if len(passage.answer) and np.isin(passage.answer, words[here]).mean() < LEAST_ANSWER:
                 continue
-            window = words[a:b].tolist() if window is None else window
+            window = words[here].tolist() if window is None else window
             overlap = common_subsequence(passage.words.tolist(), window) / len(passage.words)
             if overlap >= LEAST_OVERLAP:
-                best = found[texts[w]].get(passage.item_id, (0.0, 0.0))
-                found[texts[w]][passage.item_id] = max(best, (float(cosines[p]), overlap), key=lambda x: x[::-1])
+                best = found[texts[a + w]].get(passage.item_id, (0.0, 0.0))
+                found[texts[a + w]][passage.item_id] = max(best, (float(cosines[w, p]), overlap), key=lambda x: x[::-1])
 
 
 def benchmark_matches(text: Column, blocks: list[Block]) -> Column:
