@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from ledgerwatch.models.training import with_features_array
 from ledgerwatch.operators import feeds
 from ledgerwatch.operators.ensemble import with_decision, with_reason
 from ledgerwatch.operators.features import with_features
+from ledgerwatch.operators.io import modified
 from ledgerwatch.operators.metrics import average_precision, roc_auc, threshold_metrics
 from ledgerwatch.plans import tables
 from ledgerwatch.session import work_dir
@@ -57,40 +58,51 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights_of(_split(spark, data_dir).filter(F.col("split") == "train"))
 
 
-@dataclass
 class Fitted:
-    """Everything a data folder's models produce, kept on the shared root."""
-    path: str
-    split: DataFrame
-    bundle: bundles.ModelBundle
+    """The models of one data folder, each fitted when first asked for and kept on the shared root."""
 
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.path = work_dir(spark, "models")
+        with_features_array(_split(spark, data_dir)).write.parquet(f"{self.path}/split")
+        self.split = spark.read.parquet(f"{self.path}/split")
+        self.train = self.split.filter(F.col("split") == "train")
 
-_FITTED: dict[tuple[str, str], Fitted] = {}
+    @cached_property
+    def forest(self):
+        return forests.fit_forest(self.train, weights_of(self.train))
+
+    @cached_property
+    def boosted(self):
+        return forests.fit_boosted(self.train, weights_of(self.train))
+
+    @cached_property
+    def isolation(self) -> DataFrame:
+        """The isolation forest's nodes."""
+        isolation.fit(self.train.select("seq", "features")).write.parquet(f"{self.path}/isolation_nodes")
+        return self.spark.read.parquet(f"{self.path}/isolation_nodes")
+
+    @cached_property
+    def anomaly_cut(self) -> float:
+        return isolation.anomaly_cut(isolation.score(self.spark, self.isolation, self.train.select("seq", "features")))
+
+    @cached_property
+    def bundle(self) -> bundles.ModelBundle:
+        """All models together, saved under ``path``."""
+        bundle = bundles.ModelBundle(self.forest, self.boosted, self.isolation, self.anomaly_cut)
+        bundles.save(self.spark, bundle, f"{self.path}/bundle")
+        return bundle
+
+
+_FITTED: dict[tuple[str, str, int], Fitted] = {}
 
 
 def fit_all(spark: SparkSession, data_dir: str) -> Fitted:
-    """Fit and save all three models for a data folder, once per session."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key in _FITTED:
-        return _FITTED[key]
-    path = work_dir(spark, "models")
-    split = with_features_array(_split(spark, data_dir))
-    split.write.parquet(f"{path}/split")
-    split = spark.read.parquet(f"{path}/split")
-    train = split.filter(F.col("split") == "train")
-    weights = weights_of(train)
-    forest = forests.fit_forest(train, weights)
-    boosted = forests.fit_boosted(train, weights)
-    forest_nodes = isolation.fit(train.select("seq", "features"))
-    forest_nodes.write.parquet(f"{path}/isolation_nodes")
-    forest_nodes = spark.read.parquet(f"{path}/isolation_nodes")
-    scored_train = isolation.score(spark, forest_nodes, train.select("seq", "features"))
-    cut = isolation.anomaly_cut(scored_train)
-    bundle = bundles.ModelBundle(forest, boosted, forest_nodes, cut)
-    bundles.save(spark, bundle, f"{path}/bundle")
-    fitted = Fitted(path, split, bundle)
-    _FITTED[key] = fitted
-    return fitted
+    """The models of a data folder, fitted once per session and state of its history."""
+    key = (spark.sparkContext.applicationId, data_dir, modified(spark, tables.table_path(data_dir, "history_rows")))
+    if key not in _FITTED:
+        _FITTED[key] = Fitted(spark, data_dir)
+    return _FITTED[key]
 
 
 def _test_rows(f: Fitted) -> DataFrame:
@@ -99,25 +111,25 @@ def _test_rows(f: Fitted) -> DataFrame:
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     f = fit_all(spark, data_dir)
-    return forests.fraud_probability(f.bundle.forest, _test_rows(f), "rf_score").select("seq", "label", "rf_score")
+    return forests.fraud_probability(f.forest, _test_rows(f), "rf_score").select("seq", "label", "rf_score")
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     f = fit_all(spark, data_dir)
-    return forests.fraud_probability(f.bundle.boosted, _test_rows(f), "xgb_score").select(
+    return forests.fraud_probability(f.boosted, _test_rows(f), "xgb_score").select(
         "seq", "label", "xgb_score")
 
 
 def train_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     f = fit_all(spark, data_dir)
-    return isolation.score(spark, f.bundle.isolation, f.split.select("seq", "features")).select(
+    return isolation.score(spark, f.isolation, f.split.select("seq", "features")).select(
         "seq", "anomaly_score")
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     f = fit_all(spark, data_dir)
-    scored = isolation.score(spark, f.bundle.isolation, f.split.select("seq", "features"))
-    return scored.select("seq", "anomaly_score", (F.col("anomaly_score") > F.lit(f.bundle.anomaly_cut))
+    scored = isolation.score(spark, f.isolation, f.split.select("seq", "features"))
+    return scored.select("seq", "anomaly_score", (F.col("anomaly_score") > F.lit(f.anomaly_cut))
                          .alias("iso_flag"))
 
 
@@ -147,20 +159,21 @@ def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _held_out_votes(spark: SparkSession, f: Fitted) -> DataFrame:
     test = _test_rows(f)
-    rf = forests.fraud_probability(f.bundle.forest, test, "score").select(
+    rf = forests.fraud_probability(f.forest, test, "score").select(
         F.lit("random_forest").alias("model"), "label", "score")
-    xgb = forests.fraud_probability(f.bundle.boosted, test, "score").select(
+    xgb = forests.fraud_probability(f.boosted, test, "score").select(
         F.lit("xgboost").alias("model"), "label", "score")
     probs = rf.unionByName(xgb).withColumn("pred", (F.col("score") >= 0.5).cast("int"))
-    iso = isolation.score(spark, f.bundle.isolation, test.select("seq", "label", "features")).select(
+    iso = isolation.score(spark, f.isolation, test.select("seq", "label", "features")).select(
         F.lit("isolation_forest").alias("model"), "label", F.lit(None).cast("double").alias("score"),
-        (F.col("anomaly_score") > F.lit(f.bundle.anomaly_cut)).cast("int").alias("pred"))
+        (F.col("anomaly_score") > F.lit(f.anomaly_cut)).cast("int").alias("pred"))
     return probs.unionByName(iso)
 
 
 def train_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save and evaluate the three models on the held-out rows; write the metrics."""
     f = fit_all(spark, data_dir)
+    _ = f.bundle  # saves them
     votes = _held_out_votes(spark, f).persist()
     metrics = (threshold_metrics(votes).drop("threshold")
                .join(roc_auc(votes).select("model", "roc_auc"), "model", "left")
@@ -174,9 +187,10 @@ def train_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the saved bundle and check it scores the held-out rows as the fitted models do."""
     f = fit_all(spark, data_dir)
+    fitted = f.bundle
     loaded = bundles.load(spark, f"{f.path}/bundle")
     test = _test_rows(f).select("seq", "label", "features")
-    before = model_scorer(spark, f.bundle)(test).select("seq", "rf_score", "xgb_score", "iso_flag")
+    before = model_scorer(spark, fitted)(test).select("seq", "rf_score", "xgb_score", "iso_flag")
     after = model_scorer(spark, loaded)(test).select(
         "seq", *[F.col(c).alias(f"{c}_loaded") for c in ("rf_score", "xgb_score", "iso_flag")])
     same = before.join(after, "seq")
