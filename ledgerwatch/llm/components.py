@@ -19,7 +19,7 @@ def _move_larger(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest neighbour or itself."""
     down = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
     moved = links.join(down, links.b == down.node, "left")
-    return moved.select("a", F.coalesce("least", "b").alias("b")).distinct()
+    return moved.select("a", F.coalesce("least", "b").alias("b"))
 
 
 def _move_smaller(links: DataFrame) -> DataFrame:
@@ -42,9 +42,9 @@ def components(links: DataFrame, stages: Stages) -> DataFrame:
     while True:
         links = stages.put(_move_smaller(_move_larger(links)))
         # All stars: each member has one link, and none is a centre as well.
-        centres = links.select(F.col("b").alias("a")).distinct()
-        members = links.agg(F.count("a") == F.count_distinct("a")).first()[0]
-        if members and links.join(centres, "a", "left_semi").isEmpty():
+        roles = links.select("a", F.lit(1).alias("member"), F.lit(0).alias("centre")).union(
+            links.select("b", F.lit(0), F.lit(1))).groupBy("a").agg(F.sum("member").alias("member"), F.max("centre").alias("centre"))
+        if roles.filter("member + centre > 1").isEmpty():
             break
     own = links.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("component"))
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(own)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.latent_terms import leading_directions
-from ledgerwatch.llm.words import WORD_CHARACTERS, hash_words
+from ledgerwatch.llm.words import WORD_CHARACTERS, by_portion, hash_words, portions
 from ledgerwatch.plans.tables import table_path
 
 PASSAGE_WORDS = 64        # longer benchmark texts are cut into passages of this length
@@ -80,7 +80,7 @@ def _document_counts(documents: DataFrame, vocabulary: np.ndarray) -> tuple[np.n
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, n = np.zeros(len(vocabulary), np.int64), 0
-        for batch in batches:
+        for batch in portions(batches):
             words, bounds = _words(batch.column(0))
             at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
             known = vocabulary[at] == words
@@ -190,7 +190,6 @@ def _search(words: np.ndarray, bounds: np.ndarray, block: Block, found: list[dic
 def benchmark_matches(text: Column, blocks: list[Block]) -> Column:
     """Benchmark items found in the text, ordered by id; null and empty texts have none."""
 
-    @F.arrow_udf(MATCHES)
     def search(column: pa.Array) -> pa.Array:
         words, bounds = _words(column)
         found: list[dict] = [{} for _ in range(len(column))]
@@ -200,7 +199,7 @@ def benchmark_matches(text: Column, blocks: list[Block]) -> Column:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("cosine", pa.float64()), ("overlap", pa.float64())]))
         return pa.array([[{"item_id": i, "cosine": c, "overlap": o} for i, (c, o) in sorted(f.items())] for f in found], kind)
 
-    return search(text)
+    return F.arrow_udf(lambda column: by_portion(search, column), MATCHES)(text)
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

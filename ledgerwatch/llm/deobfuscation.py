@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.words import WORD_CHARACTERS, byte_class, text_bytes, word_spans
+from ledgerwatch.llm.words import WORD_CHARACTERS, byte_class, portions, text_bytes, word_spans
 
 # Letters that a digit or symbol may stand for.
 LOOKALIKES = {
@@ -37,7 +37,7 @@ _LOOKALIKE = byte_class([(ord(c), ord(c)) for c in LOOKALIKES])
 
 def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(SYMBOLS ** 3, np.int64)
-    for batch in batches:
+    for batch in portions(batches):
         data, offsets = text_bytes(batch.column(0))
         for a in range(0, len(data), 1 << 22):
             s = np.concatenate(([0, 0], _SYMBOL[data[a:a + (1 << 22)]], [0]))

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.llm.words import WORD_CHARACTERS, hash_word, hash_words
+from ledgerwatch.llm.words import WORD_CHARACTERS, hash_word, hash_words, portions
 from ledgerwatch.plans.tables import table_path
 
 # Names of licenses and the label that a mention gives.
@@ -146,7 +146,7 @@ def _places(words: np.ndarray, owners: np.ndarray, phrase: np.ndarray) -> np.nda
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in portions(batches, 1):
         words, bounds = hash_words(batch.column(1), WORD_CHARACTERS)
         n = len(batch)
         owners = np.repeat(np.arange(n), np.diff(bounds))

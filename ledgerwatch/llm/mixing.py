@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.words import hash_words
+from ledgerwatch.llm.words import by_portion, hash_words, portions
 from ledgerwatch.plans.tables import table_path
 from ledgerwatch.session import Stages
 
@@ -59,7 +59,7 @@ def fit_domains(documents: DataFrame, labelled: DataFrame, domains: list[str]) -
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(domains) * (size + 1), np.int64)
-        for batch in batches:
+        for batch in portions(batches):
             owners = np.array([domains.index(d) for d in batch.column(1).to_pylist()], np.int64) * (size + 1)
             slots, bounds = _slots(batch.column(0))
             counts += np.bincount(np.repeat(owners, np.diff(bounds)) + slots, minlength=len(counts))
@@ -96,7 +96,7 @@ def memberships(text: Column, model: np.ndarray) -> Column:
         return pa.StructArray.from_arrays([pa.array(tokens.astype(np.int64)), pa.array(list(scores), pa.list_(pa.float64()))],
                                           ["tokens", "domains"])
 
-    return F.arrow_udf(judged, "struct<tokens: bigint, domains: array<double>>")(text)
+    return F.arrow_udf(lambda column: by_portion(judged, column), "struct<tokens: bigint, domains: array<double>>")(text)
 
 
 def _rates(domains: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:

@@ -7,13 +7,15 @@ and a group is everything that links connect.
 1. One pass hashes every text to its set and keeps the set's size, a key that
    equal sets share, and a HyperMinHash sketch of 512 bytes.
 2. Equal sets form one class, represented by its smallest document id.
-3. Sketches are cut into bands. Representatives that share a band are
-   candidates. Each is paired with two pivots of its band rather than with every
-   other member, so the pairs grow with the members, not with their square.
-4. Pairs whose collision-corrected sketch estimate could reach the threshold
-   are confirmed on the full sets, recomputed from the whole texts.
-5. Confirmed links are joined to groups. Bands that still hold several groups
-   are tried again with other pivots, until a round joins no further groups.
+3. Sketches are cut into bands of several widths. Representatives that share a
+   band are candidates. Each is paired with the first and last member of its band
+   rather than with every other one, so the pairs grow with the members, not with
+   their square. Wide bands hold close texts only, which gives each text of a
+   large, loose group a partner that it really links with.
+4. Pairs whose collision-corrected sketch estimate could reach the threshold are
+   confirmed on the full sets, recomputed from the whole texts: likely links
+   first, then what remains between different groups.
+5. Confirmed links are joined to groups.
 """
 
 from __future__ import annotations
@@ -27,20 +29,20 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.components import components
 from ledgerwatch.llm.sketches import REGISTERS, estimate_error, estimated_jaccard, sketch
-from ledgerwatch.llm.words import hash_words, mix, shingle_sets
+from ledgerwatch.llm.words import hash_words, mix, packed, portions, shingle_sets, unpacked
 from ledgerwatch.plans.tables import table_path
 from ledgerwatch.session import Stages
 
 SHINGLE_WORDS = 5
 THRESHOLD = 85          # percent
-BAND_REGISTERS = 7      # 36 bands: two sets of similarity 0.85 miss them all once in a million times
+BAND_WIDTHS = (7, 10, 14, 28)  # registers; sets of similarity 0.85 miss all 36 narrow bands once in a million times
 ERROR_MARGIN = 5.0      # standard errors below the threshold at which an estimate rules a pair out
 
 _SKETCHES = "doc_id bigint, n_shingles bigint, set_key binary, sketch binary"
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in portions(batches, 1):
         words, bounds = hash_words(batch.column(1))
         sizes, keys, sketches = [], [], []
         for shingles in shingle_sets(words, bounds, SHINGLE_WORDS):
@@ -60,20 +62,22 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each band of a sketch: its key and the representative."""
-    count = REGISTERS // BAND_REGISTERS
-    multipliers = mix(np.arange(1, BAND_REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
         if not len(batch):
             continue
         registers = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, REGISTERS)
-        banded = registers[:, :count * BAND_REGISTERS].reshape(-1, count, BAND_REGISTERS).astype(np.uint64)
-        keys = mix((banded * multipliers).sum(axis=2) + mix(np.arange(count, dtype=np.uint64)))
-        nodes = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), count)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(nodes)], ["band", "node"])
+        nodes = batch.column(0).to_numpy(zero_copy_only=False)
+        for width in BAND_WIDTHS:
+            count = REGISTERS // width
+            multipliers = mix(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
+            banded = registers[:, :count * width].reshape(-1, count, width).astype(np.uint64)
+            keys = mix((banded * multipliers).sum(axis=2) + mix(np.arange(count, dtype=np.uint64) + np.uint64(width << 20)))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(nodes, count))],
+                                             ["band", "node"])
 
 
 def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs whose estimated similarity does not rule a link out."""
+    """Keep the pairs whose estimated similarity does not rule a link out, with the estimate."""
     for batch in batches:
         if not len(batch):
             continue
@@ -82,18 +86,24 @@ def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
         wanted = THRESHOLD / 100
         bar = wanted - ERROR_MARGIN * estimate_error(n_a, n_b, wanted)
-        keep = (estimated_jaccard(left, right, n_a, n_b) >= bar) & (
-            100 * np.minimum(n_a, n_b) >= THRESHOLD * np.maximum(n_a, n_b))
-        yield batch.select(["a", "b"]).filter(pa.array(keep))
+        estimate = estimated_jaccard(left, right, n_a, n_b)
+        keep = (estimate >= bar) & (100 * np.minimum(n_a, n_b) >= THRESHOLD * np.maximum(n_a, n_b))
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(estimate)],
+                                         ["a", "b", "estimate"]).filter(pa.array(keep))
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([batch.column(0), packed(batch.column(1))], ["doc_id", "packed"])
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full shingle sets reach the threshold."""
     for batch in batches:
         sides = []
-        for column in ("text_a", "text_b"):
+        for column in ("packed_a", "packed_b"):
             texts = batch.column(column).dictionary_encode()
-            distinct = shingle_sets(*hash_words(texts.dictionary), SHINGLE_WORDS)
+            distinct = shingle_sets(*hash_words(unpacked(texts.dictionary)), SHINGLE_WORDS)
             sides.append([distinct[k] for k in texts.indices.to_pylist()])
         keep = []
         for left, right in zip(*sides, strict=True):
@@ -102,22 +112,23 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _pivot_pairs(bands: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each band member with two members that the turn picks, across different groups only."""
-    order = F.struct(F.xxhash64("node", F.lit(turn)).alias("at"), "node", "group")
-    pivots = bands.groupBy("band").agg(F.min(order).alias("low"), F.max(order).alias("high"),
-                                       F.min("group").alias("first"), F.max("group").alias("last"))
-    pivots = pivots.filter(F.col("first") != F.col("last")).select(
-        "band", F.explode(F.array("low", "high")).alias("pivot"))
-    pairs = bands.join(pivots, "band").filter(F.col("group") != F.col("pivot.group"))
-    return pairs.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
+def _pivot_pairs(bands: DataFrame) -> DataFrame:
+    """Pairs of each band member with its band's first and last member; bands of the same members count once."""
+    bands = bands.repartition("band")  # one shuffle serves both the minima and the join
+    shared = bands.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.hash("node").cast("bigint")).alias("members"),
+        F.min("node").alias("first"), F.max("node").alias("last")).filter(F.col("first") != F.col("last"))
+    shared = shared.groupBy("n", "members", "first", "last").agg(F.min("band").alias("band"))
+    pairs = bands.join(shared, "band").select("node", F.explode(F.array("first", "last")).alias("pivot"))
+    return pairs.filter("node != pivot").select(F.least("node", "pivot").alias("a"),
+                                                F.greatest("node", "pivot").alias("b")).distinct()
 
 
-def _with_sides(pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
+def _with_sides(pairs: DataFrame, table: DataFrame, columns: list[str], how: str = "inner") -> DataFrame:
     """Attach the columns of both nodes of each pair, as ``<column>_a`` and ``<column>_b``."""
     for side in ("a", "b"):
         pairs = pairs.join(table.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)),
-                           side)
+                           side, how)
     return pairs
 
 
@@ -140,37 +151,26 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     nodes = known.join(classes.select(F.col("node").alias("doc_id"), "set_key"), ["doc_id", "set_key"]).select(
         F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["node", "n", "sketch"])
 
-    bands = nodes.select("node", "sketch").mapInArrow(_bands, "band bigint, node bigint")
-    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1").select("band")
-    bands = stages.put(bands.join(shared, "band"))
-    busy = bands.select("node").distinct()
-    # Later steps read only documents that share a band with another.
-    nodes = stages.put(nodes.join(busy, "node"))
-    bodies = stages.put(texts.join(busy, F.col("doc_id") == F.col("node")).select("node", "text").distinct())
-
-    links, groups = None, None
-    tried, turn = None, 0
-    while True:
-        current = bands.withColumn("group", F.col("node")) if groups is None else bands.join(
-            groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
-        pairs = _pivot_pairs(current, turn)
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = stages.put(pairs)
-        tried = pairs if tried is None else tried.union(pairs)
-        plausible = _with_sides(pairs, nodes, ["n", "sketch"]).mapInArrow(_plausible, "a bigint, b bigint")
-        found = stages.put(_with_sides(plausible, bodies, ["text"]).mapInArrow(_confirmed, "a bigint, b bigint"))
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        groups = components(links, stages)
-        turn += 1
+    pairs = _pivot_pairs(nodes.select("node", "sketch").mapInArrow(_bands, "band bigint, node bigint"))
+    pairs = stages.put(_with_sides(pairs, nodes, ["n", "sketch"]).mapInArrow(_plausible, "a bigint, b bigint, estimate double"))
+    busy = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    bodies = stages.put(texts.mapInArrow(_packed, "doc_id bigint, packed binary").join(
+        busy, F.col("doc_id") == F.col("node")).select("node", "packed"))
+
+    def confirmed(some: DataFrame) -> DataFrame:
+        return stages.put(_with_sides(some.select("a", "b"), bodies, ["packed"]).mapInArrow(_confirmed, "a bigint, b bigint"))
+
+    likely = F.col("estimate") >= THRESHOLD / 100
+    groups = components(confirmed(pairs.filter(likely)), stages)
+    rest = _with_sides(pairs.filter(~likely), groups.select("node", "component"), ["component"], how="left").filter(
+        F.coalesce("component_a", "a") != F.coalesce("component_b", "b"))
+    found = confirmed(rest)
+    if not found.isEmpty():
+        groups = components(found.union(groups.select("node", "component")), stages)
 
     out = sketched.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left")
-    group = F.coalesce("node", "doc_id")
-    if groups is not None:
-        out = out.join(groups, "node", "left")
-        group = F.coalesce("component", "node", "doc_id")
+    out = out.join(groups, "node", "left")
+    group = F.coalesce("component", "node", "doc_id")
     result = stages.put(out.select("doc_id", "n_shingles", group.alias("component_id"),
                                    group.eqNullSafe(F.col("doc_id")).alias("kept")))
     stages.drop(keep_last=1)

@@ -13,8 +13,9 @@ the hash of all the text it spans.
 
 1. A run alone in its bucket repeats nothing, unless it repeats itself.
 2. Runs of equal name repeat each other in full.
-3. What is left lies at the edges of repeated passages. There, each string is
-   compared on its own, with one run of every name in the bucket.
+3. What is left lies at the edges of repeated passages. There, the text of one run
+   of every name is brought to its bucket, and strings are compared one by one,
+   bucket after bucket. Buckets of very many runs are split by string instead.
 """
 
 from __future__ import annotations
@@ -28,12 +29,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerwatch.llm.words import byte_powers, mix, text_bytes
+from ledgerwatch.llm.words import byte_powers, mix, packed, portions, text_bytes, unpacked
 from ledgerwatch.plans.tables import table_path
 from ledgerwatch.session import Stages
 
 LENGTH = 200
 SEED = 32
+LARGE_BUCKET = 20_000  # runs; the text of smaller buckets is compared in one piece
 PART_BYTES = 1 << 20  # longer texts are hashed in parts that overlap by one string
 
 
@@ -92,8 +94,13 @@ def runs(data: np.ndarray) -> list[np.ndarray]:
     return list(np.concatenate(found, axis=1)) if found else [np.zeros(0, np.int64)] * 5
 
 
-def _all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), packed(batch.column(2))], ["doc_id", "key", "packed"])
+
+
+def _all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in portions(batches, 1):
         data, offsets = text_bytes(batch.column(1))
         keys, parts = batch.column(0).to_numpy(), []
         for k, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
@@ -106,25 +113,75 @@ def _all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["key", "first", "last", "bucket", "name", "periodic"])
 
 
-def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and place of every string in the given runs of each text."""
-    for batch in batches:
-        data, offsets = text_bytes(batch.column(1))
-        for k, spans in enumerate(batch.column(2).to_pylist()):
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of each run to compare; for runs of large buckets, a row for each string with its hash as the bucket."""
+    names = ["bucket", "key", "first", "piece"]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+    for batch in portions(batches, 1):
+        data, offsets = text_bytes(unpacked(batch.column(1)))
+        rows: list[tuple] = []
+        for k, (key, spans) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True)):
             text = data[offsets[k]:offsets[k + 1]]
-            for first, last in {(s["first"], s["last"]) for s in spans}:
+            for first, last, bucket, large in {tuple(s.values()) for s in spans}:
+                if not large:
+                    rows.append((bucket, key, first, text[first:last + LENGTH].tobytes()))
+                    continue
                 for a in range(first, last + 1, PART_BYTES):
                     b = min(a + PART_BYTES, last + 1)
-                    hashes = _Sums(text[a:b + LENGTH - 1]).strings(LENGTH)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(np.full(b - a, batch.column(0)[k].as_py())), pa.array(np.arange(a, b, dtype=np.int32)),
-                        pa.array(hashes.view(np.int64))], ["key", "at", "string"])
+                    strings = _Sums(text[a:b + LENGTH - 1]).strings(LENGTH).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(strings), pa.array(np.full(b - a, key)),
+                                                      pa.array(np.arange(a, b, dtype=np.int32)), pa.nulls(b - a, pa.binary())], names)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [()] * 4, types, strict=True)],
+                                         names)
+
+
+def _repeats(table: pa.Table) -> pa.RecordBatch:
+    """String starts of whole buckets whose strings occur more than once, as spans."""
+    keys, first = table.column("key").to_numpy(), table.column("first").to_numpy()
+    buckets = table.column("bucket").to_numpy()
+    data, offsets = text_bytes(table.column("piece").combine_chunks())
+    sizes = np.diff(offsets)
+    whole = sizes > 0
+    # One row for each string: the row it came from, its start and its hash.
+    counts = np.where(whole, sizes - LENGTH + 1, 1)
+    rows = np.repeat(np.arange(len(sizes)), counts)
+    within = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+    hashes = buckets.view(np.uint64)[rows]
+    inner = whole[rows]
+    if inner.any():
+        hashes[inner] = _Sums(data).strings(LENGTH)[offsets[rows[inner]] + within[inner]]
+    _, place, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    again = np.flatnonzero(times[place] > 1)
+    new = np.flatnonzero(np.concatenate(([True], (rows[again][1:] != rows[again][:-1]) | (again[1:] != again[:-1] + 1)))[:len(again)])
+    ends = np.append(new[1:], len(again))[:len(new)] - 1
+    row = rows[again[new]]
+    return pa.RecordBatch.from_arrays([
+        pa.array(keys[row]), pa.array((first[row] + within[again[new]]).astype(np.int32)),
+        pa.array((first[row] + within[again[ends]]).astype(np.int32))], ["key", "first", "last"])
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the strings of each bucket; rows come sorted by bucket."""
+    rest = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
+        buckets = table.column("bucket").to_numpy()
+        # The last bucket may go on in the next batch.
+        cut = int(np.searchsorted(buckets, buckets[-1]))
+        if cut:
+            yield _repeats(table.slice(0, cut))
+        rest = table.slice(cut)
+    if rest is not None:
+        yield _repeats(rest)
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the bytes under the given string starts from each text."""
-    for batch in batches:
-        data, offsets = text_bytes(batch.column("text"))
+    for batch in portions(batches, 1):
+        data, offsets = text_bytes(unpacked(batch.column("packed")))
         rows = []
         for k, spans in enumerate(batch.column("spans").to_pylist()):
             text = data[offsets[k]:offsets[k + 1]]
@@ -163,20 +220,19 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
         "n", F.count(F.lit(1)).over(bucket)).withColumn("single", F.count_if(F.col("alike") == 1).over(bucket)).filter("n > 1 or periodic")
     # A run of each name stands for all of them where others of the bucket are still to be compared.
     compared = ((F.col("single") > 0) | F.col("periodic")) & (F.col("turn") == 1)
-    judged = stages.put(judged.select("key", "first", "last", (F.col("alike") > 1).alias("repeated"), compared.alias("compared")).filter(
+    judged = stages.put(judged.select("key", "first", "last", "bucket", (F.col("n") > LARGE_BUCKET).alias("large"), (F.col("alike") > 1).alias("repeated"), compared.alias("compared")).filter(
         "repeated or compared"))
 
-    spans = lambda rows: rows.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    strings = texts.select("key", "text").join(spans(judged.filter("compared")), "key").mapInArrow(
-        _single_strings, "key bigint, at int, string bigint").distinct().repartition("string")
-    again = strings.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("string"))).filter("n > 1").select("key", "at")
-    # Neighbouring starts become one span.
-    group = F.col("at") - F.row_number().over(Window.partitionBy("key").orderBy("at"))
-    edges = again.withColumn("g", group).groupBy("key", "g").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    gone = spans(judged.filter("repeated").select("key", "first", "last").union(edges.select("key", "first", "last")))
-    return texts.join(gone, "key", "left").select("doc_id", "text", "spans").mapInArrow(
-        _without, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_bytes bigint, n_removed bigint, "
-                  "n_spans bigint, kept_sha256 string, kept binary")
+    doc_id = documents.schema["doc_id"].dataType.simpleString()
+    moved = texts.mapInArrow(_packed, f"doc_id {doc_id}, key bigint, packed binary")
+    unsure = judged.filter("compared").groupBy("key").agg(F.collect_list(F.struct("first", "last", "bucket", "large")).alias("spans"))
+    edges = moved.select("key", "packed").join(unsure, "key").mapInArrow(
+        _pieces, "bucket bigint, key bigint, first int, piece binary").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        _compared, "key bigint, first int, last int")
+    gone = judged.filter("repeated").select("key", "first", "last").union(edges).groupBy("key").agg(
+        F.collect_list(F.struct("first", "last")).alias("spans"))
+    return moved.join(gone, "key", "left").select("doc_id", "packed", "spans").mapInArrow(
+        _without, f"doc_id {doc_id}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.deobfuscation import disguised, letter_model, restore
-from ledgerwatch.llm.words import WORD_CHARACTERS, hash_word, hash_words
+from ledgerwatch.llm.words import WORD_CHARACTERS, by_portion, hash_word, hash_words, portions
 from ledgerwatch.plans.tables import table_path
 
 TRAINING_ROWS = 20_000  # labelled documents to learn from at most, taken in the order of a hash of their ids
@@ -86,7 +86,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
-        for batch in batches:
+        for batch in portions(batches, 1):
             words, texts = _words(batch.column(1), letters, known)
             order = np.lexsort((words, texts))
             words, texts = words[order], texts[order]
@@ -136,12 +136,11 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     """Probability that the text is toxic; null counts as empty."""
     known: dict[str, int] = {}
 
-    @F.arrow_udf("double")
-    def score(column: pa.Array) -> pa.Array:
+    def judge(column: pa.Array) -> pa.Array:
         total = _evidence(*_words(column, model.letters, known), len(column), model.words, model.weights)
         return pa.array(1 / (1 + np.exp(-(model.slope * total + model.offset))))
 
-    return score(text)
+    return F.arrow_udf(lambda column: by_portion(judge, column), "double")(text)
 
 
 def is_held_out(doc_id: Column) -> Column:

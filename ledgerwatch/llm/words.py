@@ -10,12 +10,15 @@ character, so cutting bytes and cutting code points give the same words.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from zstandard import ZstdCompressor, ZstdDecompressor
 
+PORTION_BYTES = 4 << 20
 CHUNK_BYTES = 1 << 20  # bytes hashed at a time; a longer word is still hashed whole
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -45,6 +48,36 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def portions(batches: Iterable[pa.RecordBatch], column: int = 0) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that their texts in ``column`` hold about ``PORTION_BYTES``, which bounds what a task needs."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < len(batch):
+            done = ends[at - 1] if at else 0
+            to = max(at + 1, int(np.searchsorted(ends, done + PORTION_BYTES, side="right")))
+            yield batch.slice(at, to - at)
+            at = to
+
+
+def by_portion(judge: Callable[[pa.Array], pa.Array], column: pa.Array) -> pa.Array:
+    """Apply a function of texts portion by portion."""
+    batch = pa.RecordBatch.from_arrays([column], ["text"])
+    parts = [judge(part.column(0)) for part in portions([batch])]
+    return pa.concat_arrays(parts) if parts else judge(column)
+
+
+def packed(column: pa.Array) -> pa.Array:
+    """Each text compressed on its own, for steps that move whole texts; null counts as empty."""
+    pack = ZstdCompressor(level=1).compress
+    return pa.array(map(pack, pc.fill_null(column.cast(pa.binary()), b"").to_pylist()), pa.binary())
+
+
+def unpacked(column: pa.Array) -> pa.Array:
+    """The UTF-8 bytes of packed texts."""
+    return pa.array(map(ZstdDecompressor().decompress, column.to_pylist()), pa.binary())
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits."""
     values = values ^ (values >> np.uint64(31))

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+from ledgerwatch.llm import repeated_text
 from ledgerwatch.llm.repeated_text import LENGTH, document_repeats, remove_repeated_text
 
 
@@ -39,6 +40,15 @@ def test_matches_plain_search_on_made_up_texts(spark, documents):
     assert remove_repeated_text(documents([])).count() == 0
 
 
+def test_large_buckets_give_the_same(spark, documents, monkeypatch):
+    monkeypatch.setattr(repeated_text, "LARGE_BUCKET", 3)
+    draw = random.Random(9)
+    piece = lambda n: "".join(draw.choice("abcd") for _ in range(n))
+    shared = piece(500)
+    rows = [(k, piece(40) + shared[k * 9:k * 9 + 190 + 3 * k] + piece(40)) for k in range(30)]
+    assert sorted((tuple(r)[:5] for r in remove_repeated_text(documents(rows)).collect()), key=str) == expected(rows)
+
+
 def test_matches_plain_search_on_stored_documents(spark, small_dir):
     rows = [tuple(r) for r in spark.read.parquet(os.path.join(small_dir, "documents.parquet")).select("doc_id", "text").collect()]
     assert sorted((tuple(r) for r in document_repeats(spark, small_dir).collect()), key=str) == expected(rows)
