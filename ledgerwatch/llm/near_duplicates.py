@@ -16,6 +16,9 @@ and a group is everything that links connect.
    confirmed on the full sets, recomputed from the whole texts: likely links
    first, then what remains between different groups.
 5. Confirmed links are joined to groups.
+6. Narrow bands that still hold several groups are finished exactly: all their
+   members are compared on the full sets, block by block, so that a link between
+   any two members of a band joins their groups.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ from ledgerwatch.session import Stages
 SHINGLE_WORDS = 5
 THRESHOLD = 85          # percent
 BAND_WIDTHS = (7, 10, 14, 28)  # registers; sets of similarity 0.85 miss all 36 narrow bands once in a million times
+BLOCK_WEIGHT = 1 << 18  # shingles and registers of the band members that are compared at once with as many others
 ERROR_MARGIN = 5.0      # standard errors below the threshold at which an estimate rules a pair out
 
 _SKETCHES = "doc_id bigint, n_shingles bigint, set_key binary, sketch binary"
@@ -61,7 +65,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each band of a sketch: its key and the representative."""
+    """One row for each band of a sketch: its key, negative for all but the narrowest bands, and the representative."""
     for batch in batches:
         if not len(batch):
             continue
@@ -72,6 +76,7 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             multipliers = mix(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
             banded = registers[:, :count * width].reshape(-1, count, width).astype(np.uint64)
             keys = mix((banded * multipliers).sum(axis=2) + mix(np.arange(count, dtype=np.uint64) + np.uint64(width << 20)))
+            keys = keys >> np.uint64(1) | np.uint64((width > BAND_WIDTHS[0]) << 63)
             yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(nodes, count))],
                                              ["band", "node"])
 
@@ -112,18 +117,77 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _pivot_pairs(bands: DataFrame) -> DataFrame:
-    """Pairs of each band member with its band's first and last member; bands of the same members count once."""
+def _shared_bands(bands: DataFrame) -> DataFrame:
+    """``band, node, n, first, last`` of bands with several members; bands of the same members count once."""
     bands = bands.repartition("band")  # one shuffle serves both the minima and the join
     shared = bands.groupBy("band").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.hash("node").cast("bigint")).alias("members"),
+        F.count(F.lit(1)).alias("n"), F.sum(F.shiftright(F.xxhash64("node"), 16)).alias("members"),
         F.min("node").alias("first"), F.max("node").alias("last")).filter(F.col("first") != F.col("last"))
-    shared = shared.groupBy("n", "members", "first", "last").agg(F.min("band").alias("band"))
-    pairs = bands.join(shared, "band").select("node", F.explode(F.array("first", "last")).alias("pivot"))
+    shared = shared.groupBy("n", "members", "first", "last").agg(F.max("band").alias("band"))
+    return bands.join(shared.drop("members"), "band")
+
+
+def _pivot_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs of each band member with its band's first and last member."""
+    pairs = shared.select("node", F.explode(F.array("first", "last")).alias("pivot"))
     return pairs.filter("node != pivot").select(F.least("node", "pivot").alias("a"),
                                                 F.greatest("node", "pivot").alias("b")).distinct()
 
 
+def _open_blocks(members: DataFrame) -> DataFrame:
+    """``band, i, j, node, group``: block pairs in which all members of different groups of a band meet.
+
+    ``members`` are ``band, node, n, group``. The band's largest group has blocks
+    of its own, which meet the other groups' blocks but not one another.
+    """
+    weight = F.sum(F.col("n") + REGISTERS)
+    bands = members.groupBy("band", "group").agg(weight.alias("weight")).groupBy("band").agg(
+        F.sum("weight").alias("total"), F.max(F.struct("weight", "group")).alias("main"), F.count(F.lit(1)).alias("groups"))
+    bands = bands.filter("groups > 1").select(
+        "band", F.col("main.group").alias("main"), F.ceil((F.col("total") - F.col("main.weight")) / BLOCK_WEIGHT).alias("others"),
+        F.ceil(F.col("main.weight") / BLOCK_WEIGHT).alias("mains"))
+    in_main, dealt = F.col("group") == F.col("main"), F.xxhash64("node")
+    block = F.when(in_main, F.col("others") + F.pmod(dealt, "mains")).otherwise(F.pmod(dealt, "others"))
+    met = F.col("others") + F.when(in_main, 0).otherwise(F.col("mains")) - 1
+    return members.join(bands, "band").select(
+        "band", "node", "group", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("bigint"), met)).alias("other")).select(
+        "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node", "group")
+
+
+def _joined_groups(members: pa.Table) -> pa.Table:
+    """Pairs of groups that links between any of the ``members (group, packed)`` connect."""
+    sets = shingle_sets(*hash_words(unpacked(members["packed"].combine_chunks())), SHINGLE_WORDS)
+    groups = members["group"].to_numpy()
+    sizes = np.array([len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Only shingles of several members add to what two of them share.
+    common = times > 1
+    keep = common[column]
+    row, column = np.repeat(np.arange(len(sets)), sizes)[keep], (np.cumsum(common) - 1)[column[keep]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(sets), len(sets)))
+    for start in range(0, int(common.sum()), 4096):
+        a, b = np.searchsorted(column, [start, start + 4096])
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[row[a:b], column[a:b] - start] = 1
+        shared += held @ held.T
+    linked = 100 * shared >= THRESHOLD * (sizes[:, None] + sizes - shared)
+    left, right = [], []
+    waiting = np.ones(len(sets), bool)
+    while waiting.any():
+        reached = np.zeros(len(sets), bool)
+        new = np.flatnonzero(waiting)[:1]
+        while len(new):
+            reached[new] = True
+            new = np.flatnonzero(linked[new].any(axis=0) & ~reached)
+        waiting &= ~reached
+        first, *others = np.unique(groups[reached]).tolist()
+        left += [first] * len(others)
+        right += others
+    return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
+
+
 def _with_sides(pairs: DataFrame, table: DataFrame, columns: list[str], how: str = "inner") -> DataFrame:
     """Attach the columns of both nodes of each pair, as ``<column>_a`` and ``<column>_b``."""
     for side in ("a", "b"):
@@ -151,11 +215,15 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     nodes = known.join(classes.select(F.col("node").alias("doc_id"), "set_key"), ["doc_id", "set_key"]).select(
         F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["node", "n", "sketch"])
 
-    pairs = _pivot_pairs(nodes.select("node", "sketch").mapInArrow(_bands, "band bigint, node bigint"))
-    pairs = stages.put(_with_sides(pairs, nodes, ["n", "sketch"]).mapInArrow(_plausible, "a bigint, b bigint, estimate double"))
+    shared = stages.put(_shared_bands(nodes.select("node", "sketch").mapInArrow(_bands, "band bigint, node bigint")))
+    pairs = stages.put(_with_sides(_pivot_pairs(shared), nodes, ["n", "sketch"]).mapInArrow(_plausible, "a bigint, b bigint, estimate double"))
     busy = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    bodies = stages.put(texts.mapInArrow(_packed, "doc_id bigint, packed binary").join(
-        busy, F.col("doc_id") == F.col("node")).select("node", "packed"))
+
+    def packed_texts(some: DataFrame) -> DataFrame:
+        return stages.put(texts.mapInArrow(_packed, "doc_id bigint, packed binary").join(
+            some, F.col("doc_id") == F.col("node")).select("node", "packed"))
+
+    bodies = packed_texts(busy)
 
     def confirmed(some: DataFrame) -> DataFrame:
         return stages.put(_with_sides(some.select("a", "b"), bodies, ["packed"]).mapInArrow(_confirmed, "a bigint, b bigint"))
@@ -168,6 +236,17 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     if not found.isEmpty():
         groups = components(found.union(groups.select("node", "component")), stages)
 
+    # In bands of up to three members, the first and last one have met all others.
+    members = shared.filter("band >= 0 and n > 3").select("band", "node").join(nodes.select("node", "n"), "node").join(
+        groups, "node", "left").select("band", "node", "n", F.coalesce("component", "node").alias("group"))
+    blocks = stages.put(_open_blocks(members))
+    if not blocks.isEmpty():
+        bodies = packed_texts(blocks.select("node").distinct())
+        found = stages.put(blocks.join(bodies, "node").select("band", "i", "j", "group", "packed").groupBy(
+            "band", "i", "j").applyInArrow(_joined_groups, "a bigint, b bigint"))
+        if not found.isEmpty():
+            groups = components(found.union(groups.select("node", "component")), stages)
+
     out = sketched.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left")
     out = out.join(groups, "node", "left")
     group = F.coalesce("component", "node", "doc_id")

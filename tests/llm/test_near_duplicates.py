@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
+from ledgerwatch.llm import near_duplicates as module
 from ledgerwatch.llm.near_duplicates import near_duplicate_groups, near_duplicates
 
 
@@ -49,3 +51,12 @@ def test_matches_all_pairs_on_stored_documents(spark, small_dir):
     rows = [tuple(r) for r in spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
             .select("doc_id", "text").collect()]
     assert sorted(tuple(r) for r in near_duplicates(spark, small_dir).collect()) == expected_groups(rows)
+
+
+def test_finds_all_links_among_many_versions_of_one_text(spark, documents, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK_WEIGHT", 1 << 16)  # several blocks for a band
+    pick = random.Random(5)
+    rows = [(i, " ".join(f"new{pick.random()}" if pick.random() < 0.02 else f"w{k}" for k in range(300)))
+            for i in range(700)]
+    got = sorted(tuple(r) for r in near_duplicate_groups(documents(rows)).collect())
+    assert got == expected_groups(rows)
