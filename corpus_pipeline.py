@@ -45,9 +45,9 @@ def with_pseudonyms(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, tokens, domain, rate, copies`` of the documents that the mix uses."""
+    """The documents that the mix uses, with their ``tokens, domain, rate, copies``."""
     known = mixing.language_and_quality(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return mixing.mix_documents(docs, known, mixing.TARGETS).filter("copies > 0")
+    return mixing.mix_documents(docs, known, mixing.TARGETS, keep=docs.columns).filter("copies > 0")
 
 
 STAGES = [

@@ -15,7 +15,7 @@ with the corpus is ever collected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -151,8 +151,9 @@ def document_rates(judged: DataFrame, targets: list[float]) -> Column:
     return F.arrow_udf(rated, "double")(F.col("domains"))
 
 
-def mix_documents(documents: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
-    """``doc_id, tokens, domain, rate, copies`` of each row of ``documents (doc_id, text)``.
+def mix_documents(documents: DataFrame, labelled: DataFrame, targets: dict[str, float],
+                  keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and ``tokens, domain, rate, copies`` of each row of ``documents (doc_id, text)``.
 
     ``domain`` is the likeliest one and ``rate`` how often to use the document on
     average; ``copies`` rounds it up or down by a hash of the id, so that equal ids
@@ -162,10 +163,10 @@ def mix_documents(documents: DataFrame, labelled: DataFrame, targets: dict[str,
     stages = Stages(documents.sparkSession, "mixing")
     domains = sorted(targets)
     model = fit_domains(documents, labelled, domains)
-    judged = stages.put(documents.select("doc_id", memberships(F.col("text"), model).alias("m")).select("doc_id", "m.*"))
+    judged = stages.put(documents.select(*keep, memberships(F.col("text"), model).alias("m")).select(*keep, "m.*"))
     likeliest = F.array_position("domains", F.array_max("domains")).cast("int")
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    return judged.select("doc_id", "tokens", F.element_at(F.array(*map(F.lit, domains)), likeliest).alias("domain"),
+    return judged.select(*keep, "tokens", F.element_at(F.array(*map(F.lit, domains)), likeliest).alias("domain"),
                          document_rates(judged, [targets[d] for d in domains]).alias("rate")).withColumn(
         "copies", F.floor(F.col("rate") + chance).cast("int"))
 

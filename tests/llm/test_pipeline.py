@@ -19,3 +19,10 @@ def test_stages_keep_columns_and_clean_documents(spark, sf_dir):
     assert contaminated(docs, benchmark).count() == 0
     out = corpus_pipeline.STAGES[-1][1](spark, docs, sf_dir)
     assert 0 < out.count() <= clean and out.filter("copies < 1").count() == 0
+
+
+def test_corpus_holds_the_documents(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    out = corpus_pipeline.mixed(spark, docs, small_dir)
+    assert out.columns == [*docs.columns, "tokens", "domain", "rate", "copies"]
+    assert out.count() > 0 and out.select(docs.columns).exceptAll(docs).count() == 0
