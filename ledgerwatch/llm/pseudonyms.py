@@ -107,19 +107,35 @@ def _address(text: str, key: bytes, back: bool) -> str | None:
     return ".".join(map(str, permute([int(o) for o in octets], [256] * 4, key, "address", back)))
 
 
+def _read_date(text: str) -> tuple[int, str] | None:
+    """A date's day number and the order of its parts; with slashes the month comes first where both orders fit."""
+    parts = re.split("[-./]", text)
+    orders = ["ymd"] if len(parts[0]) == 4 else ["mdy", "dmy"] if "/" in text else ["dmy", "mdy"]
+    for order in orders:
+        try:
+            ordinal = date(*(int(parts[order.index(c)]) for c in "ymd")).toordinal()
+        except ValueError:
+            continue
+        if _FIRST_DAY <= ordinal <= _LAST_DAY:
+            return ordinal, order
+    return None
+
+
 def _date(text: str, key: bytes, back: bool) -> str | None:
-    year, month, day = map(int, text.split("-"))
-    try:
-        ordinal = date(year, month, day).toordinal()
-    except ValueError:
-        return None
-    if not _FIRST_DAY <= ordinal <= _LAST_DAY:
+    read = _read_date(text)
+    if read is None:
         return None
-    while True:  # walk on until the permutation of 271 * 271 numbers gives a day in range
+    ordinal, order = read
+    mark, widths = re.search("[-./]", text)[0], [len(part) for part in re.split("[-./]", text)]
+    while True:  # walk on until the permutation of 271 * 271 numbers gives a day in range that this form can hold
         high, low = permute([*divmod(ordinal - _FIRST_DAY, 271)], [271, 271], key, "date", back)
         ordinal = _FIRST_DAY + high * 271 + low
         if ordinal <= _LAST_DAY:
-            return date.fromordinal(ordinal).isoformat()
+            day = date.fromordinal(ordinal)
+            values = {"y": day.year, "m": day.month, "d": day.day}
+            new = mark.join(str(values[c]).zfill(width) for c, width in zip(order, widths, strict=True))
+            if len(new) == len(text) and _read_date(new) == (ordinal, order):
+                return new
 
 
 def _email(text: str, key: bytes, back: bool) -> str | None:
@@ -140,9 +156,11 @@ KINDS: list[tuple[str, str, Callable[[str, bytes, bool], str | None]]] = [
     ("email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}(?![A-Za-z0-9])", _email),
     ("access key", r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])", _access_key),
     ("secret", r"(?<=[\"'])[0-9a-f]{32,}(?=[\"'])", _secret),
-    ("card", r"(?<![\w.+-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\w-])", _card),
+    ("card", r"(?<![\w.+-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\w-])", _card),
     ("social", r"(?<![\w.+-])\d{3}-\d{2}-\d{4}(?![\w-])", _social),
-    ("date", r"(?<![\w.+-])\d{4}-\d{2}-\d{2}(?![\w-]|\.\d)", _date),
+    # Slashed dates within a path are part of an address on the web.
+    ("date", r"(?<![\w.+-])(?:\d{4}([-.])\d{2}\1\d{2}|\d{1,2}([-.])\d{1,2}\2\d{4}"
+             r"|(?<!/)(?:\d{4}/\d{2}/\d{2}|\d{1,2}/\d{1,2}/\d{4})(?!/))(?![\w-]|\.\d)", _date),
     ("phone", r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){1,3}"
               r"|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})(?![\w-])", _phone),
     ("address", r"(?<![\w.+-])\d{1,3}(?:\.\d{1,3}){3}(?![\w-]|\.\d)", _address),
