@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 
 # Settings this library relies on; applied only where the session leaves them unset.
 DEFAULTS = {
@@ -41,6 +43,15 @@ def build_session(master: str | None = None, app_name: str = "ledgerwatch",
     return spark
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let a Python task receive about ``BATCH_BYTES`` of rows at a time, unless the session has a bound of its own.
+
+    Spark's default is 64 MB, of which a task holds several copies.
+    """
+    if BATCH_KEY not in spark.conf.getAll:
+        spark.conf.set(BATCH_KEY, str(BATCH_BYTES))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stores and models."""
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
