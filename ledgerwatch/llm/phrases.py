@@ -27,7 +27,7 @@ from pyspark.sql.window import Window
 
 from ledgerwatch.llm.words import byte_class, hash_spans, hash_word, mix, portions, text_bytes, word_spans
 from ledgerwatch.plans.tables import table_path
-from ledgerwatch.session import Stages
+from ledgerwatch.session import Stages, bound_batches
 
 LEAST_COUNT = 10
 COVERED = 50          # percent of a phrase's places that lie in one longer phrase, from which it is dropped
@@ -83,6 +83,8 @@ def _counts(texts: DataFrame, known: np.ndarray | None = None, before: np.ndarra
     def rows(size: int, first: np.ndarray, rest: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
         first, rest = first[chosen], rest[chosen]
         _, at, n = np.unique(_joined(first, rest), return_index=True, return_counts=True)
+        alike = np.argsort(first[at])  # neighbours that share a part compress well on their way
+        at, n = at[alike], n[alike]
         nothing = pa.nulls(len(at), pa.string())
         return pa.RecordBatch.from_arrays(
             [pa.array(np.full(len(at), size, np.int8)), pa.array(first[at].view(np.int64)), pa.array(rest[at].view(np.int64)),
@@ -156,6 +158,7 @@ def collocations(documents: DataFrame) -> DataFrame:
     left out. A null language counts as ``und``, a null text as empty; repeated
     rows count again. A table without words has no phrases.
     """
+    bound_batches(documents.sparkSession)
     stages = Stages(documents.sparkSession, "phrases")
     found = frequent_phrases(documents, stages)
     totals = found.filter("size = 0").select("lang", F.col("n").alias("total"))
