@@ -119,9 +119,12 @@ def with_sender_history(clean: DataFrame, range_size: int = DEFAULT_RANGE_SIZE)
 
 def with_features(clean: DataFrame, range_size: int = DEFAULT_RANGE_SIZE) -> DataFrame:
     """Cleaned rows plus the fourteen features as float columns and as one array."""
-    df = with_sender_history(clean.select("*", *[c.alias(f"_f_{i}") for i, c in
-                                               enumerate(transaction_feature_columns())]),
-                             range_size=range_size)
+    return joined_features(with_sender_history(clean, range_size=range_size))
+
+
+def joined_features(known: DataFrame) -> DataFrame:
+    """The same for cleaned rows that carry the four history features already."""
+    df = known.select("*", *[c.alias(f"_f_{i}") for i, c in enumerate(transaction_feature_columns())])
     renames = {f"_f_{i}": name for i, name in enumerate(TRANSACTION_FEATURES) if name != "type_encoded"}
     df = df.drop("amount_norm").withColumnsRenamed(renames).withColumn("type_encoded_f", F.col("_f_0")).drop("_f_0")
     floats = {name: F.col(name).cast("float") for name in HISTORY_FEATURES}
