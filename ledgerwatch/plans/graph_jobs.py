@@ -83,7 +83,31 @@ def linked_group_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def louvain_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount-weighted Louvain communities of every account."""
-    return louvain(_snapshot(spark, data_dir))
+    return _best_communities(_snapshot(spark, data_dir)).select("account_id", "community_id")
+
+
+def _best_communities(snap: DataFrame) -> DataFrame:
+    """Louvain's communities with their quality and that of linked groups, which they reach at least."""
+    linked = communities.linked_groups(snap)
+    known = communities.community_modularity(snap, linked).first().modularity
+    found = louvain(snap)
+    quality = communities.community_modularity(snap, found).first()
+    if known is not None and quality.modularity < known:
+        found = louvain(snap, start=linked)
+        quality = communities.community_modularity(snap, found).first()
+    return found.select("account_id", "community_id", F.lit(quality.community_count).cast("bigint").alias("community_count"),
+                        F.lit(quality.modularity).cast("double").alias("modularity"), F.lit(known).cast("double").alias("linked_modularity"))
+
+
+def louvain_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Louvain community of every account, with the modularity of these communities and of linked groups."""
+    return _best_communities(_snapshot(spark, data_dir))
+
+
+def louvain_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Louvain community with inner transfers, the most suspicious ones ranked."""
+    snap = _snapshot(spark, data_dir)
+    return communities.ranked_communities(snap, _best_communities(snap))
 
 
 def _findings(snap: DataFrame) -> DataFrame:
