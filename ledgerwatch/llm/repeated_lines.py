@@ -34,9 +34,12 @@ _PLACES = ["high", "low", "doc", "text_key", "line"]
 
 def _long_lines(texts: DataFrame) -> DataFrame:
     """``high, low, doc, text_key, line``: hash and place of every line whose key is long enough."""
-    key = F.translate(F.btrim("value", F.lit(" \t\n\x0b\x0c\r")), _UPPER, _LOWER)
     lines = texts.select("doc", "text_key", F.posexplode(F.split("text", "\n")).alias("line", "value")).select(
-        "doc", "text_key", "line", key.alias("key")).filter(F.length("key") >= LEAST_CHARACTERS)
+        "doc", "text_key", "line", F.btrim("value", F.lit(" \t\n\x0b\x0c\r")).alias("value")).filter(
+        F.length("value") >= LEAST_CHARACTERS)
+    # lower() is much faster, but changes letters beyond A-Z too.
+    plain = F.octet_length("value") == F.length("value")
+    lines = lines.withColumn("key", F.when(plain, F.lower("value")).otherwise(F.translate("value", _UPPER, _LOWER)))
     return lines.select(F.xxhash64("key").alias("high"), F.xxhash64(F.lit(1), "key").alias("low"), "doc", "text_key", "line")
 
 
