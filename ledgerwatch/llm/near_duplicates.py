@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.components import components
 from ledgerwatch.llm.sketches import REGISTERS, estimate_error, estimated_jaccard, sketch
-from ledgerwatch.llm.words import hash_words, mix, packed, portions, shingle_sets, unpacked
+from ledgerwatch.llm.words import hash_words, mix, packed, portions, release_memory, shingle_sets, unpacked
 from ledgerwatch.plans.tables import table_path
 from ledgerwatch.session import Stages
 
@@ -95,6 +95,7 @@ def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep = (estimate >= bar) & (100 * np.minimum(n_a, n_b) >= THRESHOLD * np.maximum(n_a, n_b))
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(estimate)],
                                          ["a", "b", "estimate"]).filter(pa.array(keep))
+    release_memory()
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,6 +116,7 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shared = len(np.intersect1d(left, right, assume_unique=True))
             keep.append(100 * shared >= THRESHOLD * (len(left) + len(right) - shared))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    release_memory()
 
 
 def _shared_bands(bands: DataFrame) -> DataFrame:
@@ -156,6 +158,7 @@ def _open_blocks(members: DataFrame) -> DataFrame:
 
 def _joined_groups(members: pa.Table) -> pa.Table:
     """Pairs of groups that links between any of the ``members (group, packed)`` connect."""
+    release_memory()  # of the members before
     sets = shingle_sets(*hash_words(unpacked(members["packed"].combine_chunks())), SHINGLE_WORDS)
     groups = members["group"].to_numpy()
     sizes = np.array([len(s) for s in sets])

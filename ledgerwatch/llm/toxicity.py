@@ -46,7 +46,7 @@ def _words(column: pa.Array, letters: np.ndarray, known: dict[str, int]) -> tupl
         if word not in known:
             known[word] = hash_word(restore(word, letters) or " ")
     restored = np.fromiter((known[word] for word in written), np.uint64, len(written))
-    if len(known) > 1_000_000:  # only a memory of earlier answers
+    if len(known) > 100_000:  # only a memory of earlier answers
         known.clear()
     return np.concatenate((words, restored)), np.concatenate((texts, owners))
 

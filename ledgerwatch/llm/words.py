@@ -10,6 +10,7 @@ character, so cutting bytes and cutting code points give the same words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -18,8 +19,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-PORTION_BYTES = 4 << 20
-CHUNK_BYTES = 1 << 20  # bytes hashed at a time; a longer word is still hashed whole
+PORTION_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 18  # bytes hashed at a time; a longer word is still hashed whole
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -48,6 +49,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def release_memory() -> None:
+    """Hand back what Arrow and the C library keep for later: a Python worker outlives its task and would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def portions(batches: Iterable[pa.RecordBatch], column: int = 0) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that their texts in ``column`` hold about ``PORTION_BYTES``, which bounds what a task needs."""
     for batch in batches:
@@ -58,6 +67,7 @@ def portions(batches: Iterable[pa.RecordBatch], column: int = 0) -> Iterator[pa.
             to = max(at + 1, int(np.searchsorted(ends, done + PORTION_BYTES, side="right")))
             yield batch.slice(at, to - at)
             at = to
+    release_memory()
 
 
 def by_portion(judge: Callable[[pa.Array], pa.Array], column: pa.Array) -> pa.Array:
