@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.operators import reports, store
+from ledgerwatch.operators import audit, reports, store
 from ledgerwatch.operators.ensemble import flag_transactions
 from ledgerwatch.operators.metrics import (
     average_precision, classification_report, roc_auc, threshold_metrics, votes_from_alerts,
@@ -112,6 +112,17 @@ def write_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(EDGE_SCHEMA).parquet(paths.edges)
 
 
+def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every disagreement between the topic, the transaction store, the alert store and the account graph."""
+    return audit.reconcile(tables.valid(spark, data_dir), _tx(spark, data_dir), _alerts(spark, data_dir),
+                           tables.store(spark, data_dir, "sent_edges"))
+
+
+def detection_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much labelled fraud of the topic the stored alerts caught, by pattern."""
+    return audit.detection_recall(tables.valid(spark, data_dir), _tx(spark, data_dir), _alerts(spark, data_dir))
+
+
 # Reference statements of the store reports in plain SQL over tables named
 # tx_store, alert_store and scan_runs; the tests compare the jobs with them.
 SUMMARY_STATS_SQL = """
