@@ -24,7 +24,7 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "<": "c",
 }
 SWAP_COST, REPEAT_COST, DROP_COST = 1.0, 0.5, 8.0  # negative log probabilities of what the channel does
-SPACED_LETTERS = 4  # so many single characters in a row are read as one spaced-out word
+SPACED_LETTERS = 3  # so many single characters in a row are read as one spaced-out word
 
 # Model symbols: 0 is a word's edge, 1-26 are a-z, 27 is any other letter.
 SYMBOLS = 28
@@ -33,6 +33,8 @@ _SYMBOL[0x61:0x7B] = _SYMBOL[0x41:0x5B] = np.arange(1, 27)
 _SYMBOL[0x80:] = 27
 _LETTER = byte_class([(0x41, 0x5A), (0x61, 0x7A)])
 _LOOKALIKE = byte_class([(ord(c), ord(c)) for c in LOOKALIKES])
+# Look-alikes that end a word; others there are mostly plain punctuation.
+_ENDING = byte_class([(0x30, 0x39), (ord("@"), ord("@")), (ord("$"), ord("$"))])
 
 
 def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,8 +98,8 @@ def restore(written: str, costs: np.ndarray) -> str:
 def disguised(column: pa.Array) -> tuple[list[str], np.ndarray]:
     """Character runs of a column that look disguised, and the index of each one's text.
 
-    These are words with a look-alike before a letter or with a letter three
-    times in a row, and rows of single characters.
+    These are words with a look-alike before a letter, with a digit, ``@`` or ``$``
+    after one, or with a letter three times in a row, and rows of single characters.
     """
     data, offsets = text_bytes(column)
     if len(data) < 2:
@@ -105,7 +107,7 @@ def disguised(column: pa.Array) -> tuple[list[str], np.ndarray]:
     inside = WORD_CHARACTERS | _LOOKALIKE
     starts, ends = word_spans(data, offsets, inside)
     odd = np.zeros(len(data), bool)
-    odd[:-1] = _LOOKALIKE[data[:-1]] & _LETTER[data[1:]]
+    odd[:-1] = _LOOKALIKE[data[:-1]] & _LETTER[data[1:]] | _LETTER[data[:-1]] & _ENDING[data[1:]]
     odd[:-2] |= _LETTER[data[:-2]] & (data[:-2] == data[1:-1]) & (data[1:-1] == data[2:])
     odd = np.flatnonzero(odd)
     hits = np.searchsorted(starts, odd, side="right") - 1

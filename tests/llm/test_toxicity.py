@@ -15,7 +15,7 @@ CLEAN = ["the weather is fine today", "a quiet morning in the garden", "we met a
 
 def test_restores_disguised_words(spark, documents):
     costs = letter_model(documents([(k, "you silly monster and other monsters of silliness") for k in range(20)]))
-    for written in ("m0nster", "mon5ter", "monst3r", "m o n s t e r", "monsteeeeer", "m.o.n.s.t.e.r", "MON$TER"):
+    for written in ("m0nster", "mon5ter", "monst3r", "m o n s t e r", "monsteeeeer", "m.o.n.s.t.e.r", "MON$TER", "mon573r"):
         assert restore(written, costs) == "monster"
 
 
@@ -23,6 +23,9 @@ def test_finds_disguised_runs():
     words, texts = disguised(pa.array(["plain text 2024", None, "a m0n$ter, sooo s i l l y", "x 1 2 3 4"]))
     assert sorted(zip(words, texts.tolist(), strict=True)) == [
         ("m0n$ter", 2), ("s i l l y", 2), ("sooo", 2), ("x 1 2 3 4", 3)]
+    # Disguised endings and short spaced words, but no punctuation after a word and no plain numbers.
+    words, texts = disguised(pa.array(["idio7 ki11 a$$", "really! why + 2024 $5", "s a d day"]))
+    assert sorted(zip(words, texts.tolist(), strict=True)) == [("a$$", 0), ("idio7", 0), ("ki11", 0), ("s a d", 2)]
 
 
 def test_scores_made_up_rows(spark, documents):
