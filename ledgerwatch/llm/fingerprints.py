@@ -8,6 +8,9 @@ Fingerprints within ``radius`` bits of each other agree on at least two of
 ``radius + 2`` blocks. One table for each pair of blocks, keyed by the pair's
 bits, therefore finds every neighbour by equality. Everything here is built from
 Spark's own functions.
+
+Joins whose sides both grow with the documents ask for a merge, since a copy of
+either side would otherwise pass through the driver.
 """
 
 from __future__ import annotations
@@ -73,7 +76,7 @@ def as_text(high: str, low: str) -> Column:
 
 
 def _block_tables(fingerprints: DataFrame, radius: int) -> DataFrame:
-    """One row for each pair of blocks: the pair's number and bits as ``block_key``."""
+    """One row for each pair of blocks: a hash of the pair's number and bits as ``block_key``."""
     count = radius + 2
     edges = [64 * k * 2 // count for k in range(count + 1)]
     blocks = []
@@ -83,7 +86,7 @@ def _block_tables(fingerprints: DataFrame, radius: int) -> DataFrame:
         if cut < end:  # the block lies across both halves
             part = part.bitwiseOR(F.shiftleft(F.col("high").bitwiseAND(F.lit((1 << (end - 64)) - 1)), cut - start))
         blocks.append(part)
-    keys = [F.struct(F.lit(k).alias("pair"), a.alias("a"), b.alias("b")) for k, (a, b) in enumerate(combinations(blocks, 2))]
+    keys = [F.xxhash64(F.lit(k), a, b) for k, (a, b) in enumerate(combinations(blocks, 2))]
     return fingerprints.withColumn("block_key", F.explode(F.array(*keys)))
 
 
@@ -97,7 +100,7 @@ def neighbours(queries: DataFrame, fingerprints: DataFrame, radius: int = RADIUS
     known = _block_tables(fingerprints.select("high", "low").distinct(), radius).withColumnsRenamed(
         {"high": "near_high", "low": "near_low"})
     distance = F.bit_count(F.col("high").bitwiseXOR(F.col("near_high"))) + F.bit_count(F.col("low").bitwiseXOR(F.col("near_low")))
-    return asked.join(known, "block_key").drop("block_key").withColumn("distance", distance).filter(
+    return asked.join(known.hint("merge"), "block_key").drop("block_key").withColumn("distance", distance).filter(
         F.col("distance") <= radius).distinct()
 
 
@@ -122,12 +125,12 @@ def edited_likeness(documents: DataFrame, stages: Stages) -> DataFrame:
                           F.when(F.col("position") == last, 0).otherwise(F.col("position") + 1).alias("position"),
                           F.floor(F.col("n") / 3).cast("int").alias("asked"))
     # What each document has to hand to the one before it.
-    asked = stages.put(order.select(*key, "position").join(before, "position").drop("position"))
+    asked = stages.put(order.select(*key, "position").join(before.hint("merge"), "position").drop("position"))
 
-    pieces = texts.join(asked, key).select(*asker, F.substring("text", F.lit(1), F.col("asked")).alias("piece")).groupBy(
+    pieces = texts.join(asked.hint("merge"), key).select(*asker, F.substring("text", F.lit(1), F.col("asked")).alias("piece")).groupBy(
         *key).agg(F.max("piece").alias("piece"))  # rows that repeat hand over the same piece
     n = F.length("text")
-    edited = texts.join(pieces, key).select(
+    edited = texts.join(pieces.hint("merge"), key).select(
         F.monotonically_increasing_id().alias("row"), *key, n.cast("bigint").alias("n_chars"), "text",
         F.concat(F.substring("text", F.lit(1), n - F.floor(n / 3).cast("int")), "piece").alias("edited"))
     # Grouping by the key first keeps the votes where the texts are.
@@ -138,8 +141,8 @@ def edited_likeness(documents: DataFrame, stages: Stages) -> DataFrame:
         *(F.max(F.when(F.col("side") == side, F.col(c))).alias(name + c) for side, name in ((0, ""), (1, "edited_"))
           for c in ("high", "low")))
     both = stages.put(both.drop("row"))
-    following = both.join(asked, key).groupBy(*asker).agg(F.max_by(F.struct("high", "low"), "high").alias("next"))
-    return both.join(following, key).select(
+    following = both.join(asked.hint("merge"), key).groupBy(*asker).agg(F.max_by(F.struct("high", "low"), "high").alias("next"))
+    return both.join(following.hint("merge"), key).select(
         F.nullif("id", F.lit(_NO_ID)).alias("doc_id"), "n_chars", "edited_sha256", "high", "low", "edited_high", "edited_low",
         F.col("next.high").alias("next_high"), F.col("next.low").alias("next_low"))
 
@@ -154,9 +157,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     found = stages.put(edited_likeness(spark.read.parquet(table_path(data_dir, "documents")), stages))
     sizes = found.groupBy("high", "low").agg(F.count(F.lit(1)).alias("size")).withColumnsRenamed(
         {"high": "near_high", "low": "near_low"})
-    near = neighbours(found.filter(F.col("doc_id") % SEARCH_EVERY == 0), found).join(sizes, ["near_high", "near_low"]).groupBy(
-        "high", "low").agg(F.sum("size").alias("n_near"))
-    return found.join(near, ["high", "low"], "left").select(
+    near = neighbours(found.filter(F.col("doc_id") % SEARCH_EVERY == 0), found).join(
+        sizes.hint("merge"), ["near_high", "near_low"]).groupBy("high", "low").agg(F.sum("size").alias("n_near"))
+    return found.join(near.hint("merge"), ["high", "low"], "left").select(
         "doc_id", "n_chars", "edited_sha256", as_text("high", "low").alias("fingerprint"),
         as_text("edited_high", "edited_low").alias("edited_fingerprint"),
         likeness("high", "low", "edited_high", "edited_low").alias("near_edited"),

@@ -52,3 +52,12 @@ def test_edited_copies(spark, documents):
     alone = edited_likeness(documents([(4, "only text")]), stages).withColumn("same", F.col("high") == F.col("next_high")).first()
     assert alone.same and alone.n_chars == 9
     stages.close()
+
+
+def test_no_side_of_a_join_passes_through_the_driver(spark, documents):
+    stages = Stages(spark, "test")
+    found = edited_likeness(documents([(1, "one text"), (2, "another text")]), stages)
+    for table in (found, neighbours(found, found)):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    stages.close()
