@@ -188,3 +188,17 @@ def test_largest_cycles_of_stored_edges(spark, sf_dir):
     expected = [(ids, float(-total)) for total, ids in sorted(found)[:50]]
     got = cycles.detect_cycles(table, since_hours=None).collect()
     assert [(r.transaction_ids, r.total_amount) for r in got] == expected
+
+
+def test_largest_loops_without_growing_all(spark, monkeypatch):
+    import random
+    rnd = random.Random(3)
+    rows = [(f"t{i:03d}", f"N{rnd.randrange(12)}", f"N{rnd.randrange(12)}", round(rnd.paretovariate(1.2), 2), T0, False)
+            for i in range(60)]
+    monkeypatch.setattr(cycles, "LEAST_STARTS", 1)
+    edges = cycles.usable_edges(edges_df(spark, rows)).checkpoint()
+    every = cycles.canonical_cycles(edges)
+    largest = cycles.largest_cycles(edges, limit=20)
+    assert cycles.top_cycles(largest, 20).collect() == cycles.top_cycles(every, 20).collect()
+    assert cycles.top_unique_cycles(largest, 20).collect() == cycles.top_unique_cycles(every, 20).collect()
+    assert largest.count() < every.count() / 2
