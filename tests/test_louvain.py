@@ -11,6 +11,7 @@ from ledgerwatch.operators.graph import communities
 from ledgerwatch.operators.graph.edges import unique_edges
 from ledgerwatch.operators.graph.louvain import louvain
 from ledgerwatch.plans.graph_jobs import louvain_modularity
+from ledgerwatch.session import Stages
 from tests.test_graph import T0, edges_df, two_groups
 
 
@@ -72,3 +73,12 @@ def test_ranked_communities_agree_with_the_rings(spark):
     for name in ("member_count", "total_edges", "fraud_edges", "fraud_ratio", "total_amount", "sample_accounts", "transaction_ids"):
         assert ranked["A0"][name] == rings[0][name]
     assert ranked["A0"].ring_rank == 1 and ranked["B0"].ring_rank is None and ranked["B0"].sample_accounts is None
+
+
+def test_a_stage_is_read_without_a_job_of_its_own(spark):
+    context = spark.sparkContext
+    context.setJobGroup("one stage", "")
+    stored = Stages(spark, "one-stage").put(spark.range(5))
+    jobs = context.statusTracker().getJobIdsForGroup("one stage")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) == 1 and stored.count() == 5
