@@ -75,6 +75,14 @@ def test_ranked_communities_agree_with_the_rings(spark):
     assert ranked["A0"].ring_rank == 1 and ranked["B0"].ring_rank is None and ranked["B0"].sample_accounts is None
 
 
+def test_accounts_are_not_copied_through_the_driver(spark):
+    df = edges_df(spark, two_groups())
+    groups = communities.all_accounts(df).withColumn("community_id", F.substring("account_id", 1, 1))
+    for result in (communities.community_modularity(df, groups), communities._inside(df, groups)):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_a_stage_is_read_without_a_job_of_its_own(spark):
     context = spark.sparkContext
     context.setJobGroup("one stage", "")
