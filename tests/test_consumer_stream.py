@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 from collections import Counter
 
@@ -61,3 +62,20 @@ def test_only_alert_lines_until_stopped(spark, small_dir):
         query.stop()
     assert read_alert_lines(spark, paths.alert_lines).count() > 0
     assert set(store_sizes(spark, paths).values()) == {0}
+
+
+def test_small_batch_becomes_few_files(spark):
+    """Not one for each shuffle partition."""
+    paths = StorePaths(work_dir(spark, "test-few-files"))
+    money = ["amount", "sender_balance_before", "sender_balance_after", "receiver_balance_before", "receiver_balance_after"]
+    # Made-up transfers of one minute.
+    message = F.struct(F.format_string("t%d", "id").alias("transaction_id"), F.lit("transfer").alias("type"),
+                       F.format_string("s%d", F.col("id") % 9).alias("sender_id"), F.lit("r").alias("receiver_id"),
+                       *(F.lit(5.0).alias(name) for name in money))
+    spark.range(100).select(
+        F.col("id").alias("msg_offset"), F.lit(0).alias("msg_partition"), F.lit(None).cast("binary").alias("msg_key"),
+        F.to_json(message).cast("binary").alias("msg_value"), F.timestamp_seconds("id").alias("msg_time")).write.parquet(f"{paths.root}/in")
+    before = store_sizes(spark, paths)
+    run_consumer_stream(spark, topic_stream(spark, f"{paths.root}/in"), paths, by_history, f"{paths.root}/checkpoint", False)
+    assert consumer_totals(spark, paths, before).first().tx_inserted == 100
+    assert [len(glob.glob(f"{path}/*.parquet")) for path in (paths.transactions, paths.edges)] == [1, 1]
