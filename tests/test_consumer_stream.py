@@ -13,7 +13,7 @@ from ledgerwatch.operators.cleaning import split_valid
 from ledgerwatch.operators.features import with_features
 from ledgerwatch.operators.feeds import read_alert_lines
 from ledgerwatch.plans.consumer import StorePaths
-from ledgerwatch.session import work_dir
+from ledgerwatch.session import cached, work_dir
 from ledgerwatch.sources.topic import decode, distinct_records, read_topic
 from ledgerwatch.streaming.ingest import consumer_totals, in_slices, run_consumer_stream, store_sizes, topic_stream
 
@@ -79,3 +79,9 @@ def test_small_batch_becomes_few_files(spark):
     run_consumer_stream(spark, topic_stream(spark, f"{paths.root}/in"), paths, by_history, f"{paths.root}/checkpoint", False)
     assert consumer_totals(spark, paths, before).first().tx_inserted == 100
     assert [len(glob.glob(f"{path}/*.parquet")) for path in (paths.transactions, paths.edges)] == [1, 1]
+
+
+def test_cached_rows_keep_few_partitions(spark):
+    rows = cached(spark.range(100).groupBy(F.col("id") % 50).count())
+    assert rows.rdd.getNumPartitions() == 1
+    rows.unpersist()
