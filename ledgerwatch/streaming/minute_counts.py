@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from ledgerwatch.functions.columns import minute_bucket
 from ledgerwatch.operators.io import parquet_stream
+from ledgerwatch.session import start_with_state
 from ledgerwatch.sources.stores import ALERT_STORE_SCHEMA, TX_STORE_SCHEMA
 
 
@@ -31,9 +32,9 @@ def run_minute_counts(spark: SparkSession, tx_path: str, alerts_path: str, out:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{out}/batch_id={batch_id}")
 
-    (minute_count_stream(spark, tx_path, alerts_path).writeStream.outputMode("update")
-     .foreachBatch(each).option("checkpointLocation", checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
+    writer = (minute_count_stream(spark, tx_path, alerts_path).writeStream.outputMode("update")
+              .foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    start_with_state(spark, writer).awaitTermination()
 
 
 def current_counts(spark: SparkSession, out: str) -> DataFrame:

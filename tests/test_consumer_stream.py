@@ -13,7 +13,7 @@ from ledgerwatch.operators.cleaning import split_valid
 from ledgerwatch.operators.features import with_features
 from ledgerwatch.operators.feeds import read_alert_lines
 from ledgerwatch.plans.consumer import StorePaths
-from ledgerwatch.session import cached, work_dir
+from ledgerwatch.session import cached, start_with_state, work_dir
 from ledgerwatch.sources.topic import decode, distinct_records, read_topic
 from ledgerwatch.streaming.ingest import consumer_totals, in_slices, run_consumer_stream, store_sizes, topic_stream
 
@@ -85,3 +85,25 @@ def test_cached_rows_keep_few_partitions(spark):
     rows = cached(spark.range(100).groupBy(F.col("id") % 50).count())
     assert rows.rdd.getNumPartitions() == 1
     rows.unpersist()
+
+
+def test_state_has_no_more_partitions_than_cores_can_use(spark):
+    root = work_dir(spark, "test-state-partitions")
+    spark.range(9).write.parquet(f"{root}/in")
+    counts = spark.readStream.schema("id long").parquet(f"{root}/in").groupBy("id").count()
+    writer = counts.writeStream.outputMode("update").format("noop").option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        start_with_state(spark, writer).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(glob.glob(f"{root}/checkpoint/state/0/[0-9]*")) == 2 * spark.sparkContext.defaultParallelism
+
+
+def test_slices_are_spread_over_files(spark, small_dir):
+    topic = read_topic(spark, os.path.join(small_dir, "tx_messages.parquet"))
+    paths = in_slices(topic.orderBy("msg_time").coalesce(1), work_dir(spark, "test-slices"), 2)
+    assert sum(spark.read.parquet(path).count() for path in paths) == topic.count()
+    assert all(len(glob.glob(f"{path}/*.parquet")) == spark.sparkContext.defaultParallelism for path in paths)

@@ -6,6 +6,7 @@ import datetime
 import json
 import os
 
+from ledgerwatch.operators.cleaning import split_valid
 from ledgerwatch.sources.topic import MESSAGE_FIELDS, RECORD_SCHEMA, decode, distinct_records, read_topic
 
 
@@ -50,3 +51,18 @@ def test_stored_messages(spark, sf_dir):
     wrong = [r for r in rows if ([r[n] for n in MESSAGE_FIELDS] if r.parse_ok else None)
              != expected(raw[r.kafka_partition, r.kafka_offset])]
     assert not wrong, wrong[:2]
+
+
+def test_only_bare_words_are_labels(spark):
+    # Made-up messages.
+    values = {'{"is_fraud": true}': True, '{"is_fraud": false, "source": "true"}': False, '{"is_fraud": "false"}': None,
+              r'{"is_fraud": "tr\u0075e"}': None, r'{"is_fraud": false, "source": "\\"}': False, '{"is_fraud": 1}': None}
+    now = datetime.datetime(2026, 1, 1)
+    rows = spark.createDataFrame([(k, 0, None, v.encode(), now) for k, v in enumerate(values)], RECORD_SCHEMA)
+    assert [r.label for r in decode(rows).orderBy("kafka_offset").collect()] == list(values.values())
+
+
+def test_filters_do_not_parse_again(spark):
+    rows = spark.createDataFrame([], RECORD_SCHEMA)
+    plan = split_valid(decode(rows))[0].select("kafka_offset", "amount")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(ArrayType") == 1
